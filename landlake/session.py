@@ -76,3 +76,34 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Operators with pandas UDFs call this before defining them.  The package
+    is zipped on the driver and distributed with ``addPyFile``, the same as
+    passing ``--py-files`` to spark-submit; an installed copy makes it a
+    harmless duplicate.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    handle, archive = tempfile.mkstemp(prefix="landlake-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
