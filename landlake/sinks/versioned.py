@@ -64,10 +64,14 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, properties: dict | None = None) -> dict:
         """Write ``df`` as the next version, then publish its manifest."""
-        current = self.current()
-        version = 1 if current is None else int(current["version"]) + 1
         data_path = f"{self.root}/data/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(data_path)
+        return self.commit_path(data_path, properties)
+
+    def commit_path(self, data_path: str, properties: dict | None = None) -> dict:
+        """Publish an already written, complete folder as the next version."""
+        current = self.current()
+        version = 1 if current is None else int(current["version"]) + 1
         rows = self.spark.read.parquet(data_path).count()
         manifest = {"data_path": data_path, "rows": rows,
                     "created_at": dt.datetime.now(dt.timezone.utc).isoformat(),
