@@ -1,0 +1,22 @@
+"""Reference SQL of the jobs whose result plain SQL can state exactly.
+
+Each statement reads the input tables as views named after them and is kept
+in a ``.sql`` file beside the job code, named for what it computes.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+REFERENCE_SQL = ["path_attributes", "extract_listing_ids", "classify_responses",
+                 "crawl_frontier", "top_k_search", "knn_self_join"]
+
+
+def reference_sql(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def all_reference_sql() -> dict[str, str]:
+    return {name: reference_sql(name) for name in REFERENCE_SQL}
