@@ -68,4 +68,7 @@ class AttemptTable:
         latest = commits.groupBy("stream", "batch_id").agg(
             F.max_by("attempt", "committed_at").alias("attempt"))
         data = self.spark.read.schema(full).parquet(self.root)
-        return data.join(F.broadcast(latest), ["stream", "batch_id", "attempt"], "left_semi")
+        # One commit row per batch: small, but it grows with the life of the
+        # stream, so adaptive execution decides from its measured size
+        # whether to broadcast it.
+        return data.join(latest, ["stream", "batch_id", "attempt"], "left_semi")

@@ -1,4 +1,6 @@
 import collections
+import contextlib
+import io
 import json
 
 from pyspark.sql import functions as F
@@ -91,7 +93,15 @@ def test_stamp_one_value_per_call(spark):
     assert stamped.select("processed_at").distinct().count() == 1
 
 
+def _plan(df):
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()
+
+
 def test_stats_plan_stays_in_the_jvm(spark, medium):
-    plan = stats.domain_counts(jobs.valid_documents(spark, medium))._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "Python" not in plan and "BatchEvalPython" not in plan
+    plan = _plan(stats.domain_counts(jobs.valid_documents(spark, medium)))
+    assert "Python" not in plan
+    assert "ReadSchema: struct<value:binary>" in plan
+    assert "HashAggregate" in plan and "partial_count" in plan
