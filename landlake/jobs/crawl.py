@@ -76,3 +76,16 @@ def crawl_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         details.select("round_id")).distinct().collect()]
     return crawl_plans.replay_history(spark, new_run_dir(spark, "crawl"), known, stored,
                                       pages, details, rounds)
+
+
+# List-page endpoint of the classifieds API: region and category fixed,
+# offset and page size filled per request.
+LIST_URL = ("https://api.listings.example.test/v1/public/ad-listing"
+            "?region_v2=12000&cg=1000&o={offset}&limit={limit}")
+
+
+def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List-page requests covering every page the round-1 log asked for."""
+    pages = read_table(spark, data_dir, "page_responses").where("round_id = 1")
+    last = pages.agg({"page": "max"}).first()[0]
+    return crawl.page_requests(spark, LIST_URL, 0, 0 if last is None else last + 1)

@@ -211,3 +211,24 @@ def merge_raw_listings(known: DataFrame, stored: DataFrame, pages: DataFrame,
     fetched = step.where(F.col("outcome") == "ok").select(
         "list_id", "payload", F.lit("fetched").alias("origin"))
     return stored.select("list_id", "payload", F.lit("stored").alias("origin")).unionByName(fetched)
+
+
+def page_requests(spark, url_template: str, start: int, end: int, limit: int = 20) -> DataFrame:
+    """``page, url`` for list pages ``[start, end)``.
+
+    ``url_template`` holds ``{offset}`` (``page * limit``) and optionally
+    ``{limit}`` and ``{page}``, e.g. ``.../ad-listing?region_v2=12000&cg=1000
+    &o={offset}&limit={limit}``.  Pages are generated by ``spark.range``.
+    """
+    pages = spark.range(start, end).select(F.col("id").cast("int").alias("page"))
+    url = F.lit(url_template)
+    url = F.replace(url, F.lit("{offset}"), (F.col("page") * F.lit(limit)).cast("string"))
+    url = F.replace(url, F.lit("{limit}"), F.lit(str(limit)))
+    url = F.replace(url, F.lit("{page}"), F.col("page").cast("string"))
+    return pages.select("page", url.alias("url"))
+
+
+def detail_requests(ids: DataFrame, url_template: str) -> DataFrame:
+    """``list_id, url`` with ``{list_id}`` of the template filled in."""
+    return ids.select("list_id", F.replace(F.lit(url_template), F.lit("{list_id}"),
+                                           F.col("list_id")).alias("url"))

@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from landlake.operators import crawl
 from landlake.sinks.crawl_state import CrawlStore
 
+_RESPONSE_FIELDS = [T.StructField("url", T.StringType()), T.StructField("status", T.IntegerType()),
+                    T.StructField("body", T.StringType()), T.StructField("error", T.StringType()),
+                    T.StructField("fetched_at", T.TimestampType()),
+                    T.StructField("fetch_id", T.LongType()), T.StructField("round_id", T.IntegerType())]
+# Stored columns of the live page and detail logs.
+_PAGE_LOG = T.StructType([T.StructField("page", T.IntegerType())] + _RESPONSE_FIELDS)
+_DETAIL_LOG = T.StructType([T.StructField("list_id", T.StringType())] + _RESPONSE_FIELDS)
+
 
 def commit_crawl_round(spark: SparkSession, store_root: str, known: DataFrame,
                        stored: DataFrame, pages: DataFrame, details: DataFrame,
@@ -43,3 +53,69 @@ def replay_history(spark: SparkSession, store_root: str, known: DataFrame,
     return final.select("list_id", F.col("known").alias("known_after"),
                         F.col("stored").alias("stored_after"), "stored_round",
                         "last_outcome", "payload")
+
+
+def _logged(responses: DataFrame, round_id: int) -> DataFrame:
+    """Fetch results as log rows: a stable fetch id and the round."""
+    return responses.select(
+        "*", F.xxhash64("url", "fetched_at").alias("fetch_id"),
+        F.lit(round_id).alias("round_id"))
+
+
+def crawl_live_round(spark: SparkSession, store_root: str, known: DataFrame,
+                     stored: DataFrame, transport, round_id: int, list_url: str,
+                     detail_url: str, pages: tuple[int, int] = (0, 3), limit: int = 20,
+                     wave_size: int = 20, rate_per_second: float = 1.25) -> DataFrame:
+    """One live round: fetch list pages, then the frontier in waves.
+
+    The page responses and every wave of detail responses are written and
+    committed as soon as they arrive (stream ``round<R>-pages`` and
+    ``round<R>-details``, one batch per wave), so a stopped round resumes
+    with the waves it has not committed yet and never refetches the others.
+    Ids are assigned to waves by hash, which keeps the assignment stable
+    across restarts.  When all waves are in, the round's state is committed
+    like a logged round and returned.
+    """
+    from landlake.operators.fetch import fetch_responses
+    from landlake.sinks.attempts import AttemptTable
+
+    store = CrawlStore(spark, store_root)
+    state = store.state() if store.last_round() else None
+    if store.last_round() >= round_id:
+        return store.state()
+    if state is None:
+        state = crawl.initial_state(known, stored)
+
+    page_log = AttemptTable(spark, f"{store.root}/responses/pages")
+    page_stream = f"round{round_id}"
+    commits = page_log.commits()
+    done = set() if commits is None else {
+        r["batch_id"] for r in commits.where(F.col("stream") == page_stream).collect()}
+    if 0 not in done:
+        requests = crawl.page_requests(spark, list_url, pages[0], pages[1], limit)
+        fetched = fetch_responses(requests, transport, rate_per_second=rate_per_second)
+        page_log.write(_logged(fetched, round_id), page_stream, 0)
+    page_rows = page_log.read(_PAGE_LOG).where(F.col("stream") == page_stream)
+
+    shown = crawl.page_ids(page_rows, round_id)
+    frontier = (state.where(F.col("known") & ~F.col("stored")).select("list_id")
+                .unionByName(shown).distinct()
+                .join(state.where(F.col("stored")).select("list_id"), "list_id", "left_anti"))
+    n_waves = max(1, -(-frontier.count() // wave_size))
+    detail_log = AttemptTable(spark, f"{store.root}/responses/details")
+    detail_stream = f"round{round_id}-waves{n_waves}"
+    commits = detail_log.commits()
+    done = set() if commits is None else {
+        r["batch_id"] for r in commits.where(F.col("stream") == detail_stream).collect()}
+    waves = frontier.withColumn("wave", F.pmod(F.xxhash64("list_id"), F.lit(n_waves)))
+    for wave in range(n_waves):
+        if wave in done:
+            continue
+        requests = crawl.detail_requests(waves.where(F.col("wave") == wave), detail_url)
+        fetched = fetch_responses(requests, transport, rate_per_second=rate_per_second)
+        detail_log.write(_logged(fetched, round_id), detail_stream, wave)
+    details = detail_log.read(_DETAIL_LOG).where(F.col("stream") == detail_stream)
+
+    step = crawl.crawl_step(state, page_rows, details, round_id)
+    store.commit_round(step, round_id, base_payloads=stored)
+    return store.state()

@@ -190,3 +190,12 @@ def test_one_round_scenario(spark, scratch):
     assert {r.list_id for r in store.payloads().collect()} == {"1", "2", "5"}
     again = plans.commit_crawl_round(spark, f"{scratch}/crawl", known, stored, pages, details)
     assert sorted(r.list_id for r in again.payloads().collect()) == ["1", "2", "5"]
+
+
+def test_page_requests(spark):
+    rows = crawl.page_requests(spark, "http://h/list?o={offset}&limit={limit}&p={page}", 1, 4).collect()
+    assert [(r.page, r.url) for r in rows] == [(1, "http://h/list?o=20&limit=20&p=1"),
+                                               (2, "http://h/list?o=40&limit=20&p=2"),
+                                               (3, "http://h/list?o=60&limit=20&p=3")]
+    ids = spark.createDataFrame([("7",)], "list_id string")
+    assert crawl.detail_requests(ids, "http://h/ad/{list_id}").first().url == "http://h/ad/7"
