@@ -11,6 +11,7 @@ from landlake.functions.attributes import (AREA_PATTERN, LOCATION_PATTERN, PRICE
                                            area_from_lower, location_from_lower,
                                            price_from_lower)
 from landlake.functions.json import is_json_string, parse_json, starts_like_object
+from landlake.session import ensure_checkpoint_dir
 
 
 def with_attributes(docs: DataFrame, text: str = "text",
@@ -124,7 +125,11 @@ def filter_listings(questions: DataFrame, listings: DataFrame,
     keyed = docs.select(F.explode(F.array(
         F.when(F.col("location").isNotNull(), F.concat(F.lit("L:"), F.col("location"))),
         F.lit(_ALL))).alias("key"), "price").where(F.col("key").isNotNull())
-    by_price = keyed.groupBy("key", "price").agg(F.count(F.lit(1)).alias("n"))
+    # The listing texts are scanned once: the small per-(key, price) table
+    # is checkpointed to the shared folder and feeds both the quantiles and
+    # the counts.
+    ensure_checkpoint_dir(listings.sparkSession)
+    by_price = keyed.groupBy("key", "price").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     totals = by_price.groupBy("key").agg(F.sum("n").alias("total"))
 
     q = questions.select(

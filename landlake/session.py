@@ -69,6 +69,14 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared working folder."""
+    folder = work_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
+    return folder
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder under the working folder for one run."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
