@@ -10,8 +10,9 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-REFERENCE_SQL = ["path_attributes", "extract_listing_ids", "classify_responses",
-                 "crawl_frontier", "top_k_search", "knn_self_join"]
+REFERENCE_SQL = ["path_attributes", "scan_text_tree", "message_key", "extract_listing_ids",
+                 "classify_responses", "crawl_frontier", "load_crawl_state", "accumulate_ids",
+                 "crawl_progress", "discovery_by_page", "top_k_search", "knn_self_join"]
 
 
 def reference_sql(name: str) -> str:
