@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landlake.jobs.files import scan_text_tree
 from landlake.jobs.retrieval import ENCODER
 from landlake.jobs.tables import DOCUMENT_ROOT, read_table
-from landlake.operators import documents
 from landlake.operators.lake import CURRENT_COLUMNS, merge_current
 from landlake.plans import backfill, index_build, publish
 from landlake.session import new_run_dir

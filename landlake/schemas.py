@@ -25,20 +25,6 @@ MESSAGE_SCHEMA = T.StructType([
 DECODED_COLUMNS = ["partition", "offset", "domain", "filename", "content",
                    "file_path", "kafka_timestamp"]
 
-# Lake rows as stored: the partition columns come last.
-LAKE_SCHEMA = T.StructType([
-    T.StructField("filename", T.StringType()),
-    T.StructField("content", T.StringType()),
-    T.StructField("file_path", T.StringType()),
-    T.StructField("kafka_timestamp", T.TimestampType()),
-    T.StructField("processed_at", T.TimestampType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("stream", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("domain", T.StringType()),
-])
-
 LAKE_COLUMNS = ["domain", "filename", "content", "file_path",
                 "kafka_timestamp", "processed_at"]
 
@@ -54,6 +40,3 @@ BATCH_STATS_SCHEMA = T.StructType([
     T.StructField("avg_size", T.DoubleType()),
     T.StructField("total_size", T.LongType()),
 ])
-
-# Request and response log rows of the crawler.
-RESPONSE_COLUMNS = ["status", "body", "error"]
