@@ -128,3 +128,9 @@ def publish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     result = publish.publish_documents(read_table(spark, data_dir, "text_files"),
                                        DOCUMENT_ROOT, folder)
     return spark.createDataFrame([(result.found, result.sent)], "found bigint, sent bigint")
+
+
+def lake_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lake partition of a streaming ingest: documents, size and share."""
+    from landlake.operators.stats import lake_partition_report as report
+    return report(read_lake(spark, _ingest(spark, data_dir, max_files=8).lake, with_position=True))

@@ -32,3 +32,7 @@ def filter_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawled_listing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.crawled_listing_documents(read_table(spark, data_dir, "stored_listings"))
+
+
+def price_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.price_by_district(listing_documents(spark, data_dir))

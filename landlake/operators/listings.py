@@ -70,6 +70,12 @@ def crawled_listing_documents(stored: DataFrame,
     return with_attributes(docs).select("list_id", "text", "price", "area", "location")
 
 
+def price_by_district(listings: DataFrame) -> DataFrame:
+    """Count and price quartiles of the priced listings of each district."""
+    from landlake.operators.stats import price_by_district as summary
+    return summary(listings)
+
+
 # ---------------------------------------------------------------------------
 # Question filters
 

@@ -47,3 +47,35 @@ def preview_documents(documents: DataFrame, n: int = 3) -> DataFrame:
             .orderBy(F.asc_nulls_first("domain"), F.asc_nulls_first("filename"),
                      F.asc_nulls_first("file_path"))
             .limit(n))
+
+
+def lake_partition_report(lake: DataFrame) -> DataFrame:
+    """Documents and content size per lake partition (stream, batch, domain).
+
+    A plain aggregate over the partition columns, to watch how evenly the
+    lake layout spreads: one hot domain shows up as one heavy partition per
+    batch.
+    """
+    return (lake.groupBy("stream", "batch_id", "domain")
+            .agg(F.count(F.lit(1)).alias("doc_count"),
+                 F.sum(F.length("content")).cast("bigint").alias("total_size"))
+            .withColumn("share", F.col("doc_count") / F.sum("doc_count").over(
+                Window.partitionBy("stream", "batch_id"))))
+
+
+def price_by_district(listings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Listings with a price per district: count and price quartiles.
+
+    Quartiles are approximate (``percentile_approx``), computed with partial
+    aggregation, so a district holding most listings costs no more than
+    any other.
+    """
+    priced = listings.where(F.col("location").isNotNull() & F.col("price").isNotNull())
+    return priced.groupBy("location").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.min("price").alias("min_price"),
+        F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy).alias("quartiles"),
+        F.max("price").alias("max_price")).select(
+        "location", "listings", "min_price",
+        F.col("quartiles")[0].alias("p25"), F.col("quartiles")[1].alias("median"),
+        F.col("quartiles")[2].alias("p75"), "max_price")

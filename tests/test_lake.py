@@ -77,3 +77,19 @@ def test_publish_round_trip(spark, medium):
     summary = jobs.publish_summary(spark, medium).first()
     txt = spark.read.parquet(f"{medium}/text_files.parquet").where(F.col("path").endswith(".txt")).count()
     assert (summary.found, summary.sent) == (txt, len(docs))
+
+
+def test_partition_report_and_pruning(spark, small):
+    import contextlib
+    import io
+
+    lake = jobs.ingest_stream(spark, small)
+    report = jobs.lake_partition_report(spark, small).collect()
+    assert sum(r.doc_count for r in report) == lake.count()
+    for batch in {(r.stream, r.batch_id) for r in report}:
+        shares = [r.share for r in report if (r.stream, r.batch_id) == batch]
+        assert abs(sum(shares) - 1.0) < 1e-9
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        lake.where(F.col("domain") == "can-ho").explain("formatted")
+    assert "PartitionFilters" in buffer.getvalue() and "can-ho" in buffer.getvalue()

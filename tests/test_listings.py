@@ -84,3 +84,17 @@ def test_crawled_listing_documents(spark, medium):
     assert {k: v.text for k, v in got.items()} == expected
     for r in got.values():
         assert (r.price, r.area, r.location) == _expected(r.text)
+
+
+def test_price_by_district(spark, medium):
+    docs = [r for r in jobs.listing_documents(spark, medium).collect()
+            if r.location is not None and r.price is not None]
+    got = {r.location: r for r in jobs.price_by_district(spark, medium).collect()}
+    by_loc = {}
+    for r in docs:
+        by_loc.setdefault(r.location, []).append(r.price)
+    assert set(got) == set(by_loc)
+    for loc, prices in by_loc.items():
+        row = got[loc]
+        assert (row.listings, row.min_price, row.max_price) == (len(prices), min(prices), max(prices))
+        assert row.min_price <= row.p25 <= row.median <= row.p75 <= row.max_price
