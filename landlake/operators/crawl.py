@@ -8,10 +8,11 @@ is compared as an exact string everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landlake.functions.json import is_json_integer, is_json_object, is_json_string, parse_json
+from landlake.operators.ordering import global_running_sum
 
 STATE_COLUMNS = ["list_id", "known", "stored", "payload", "stored_round", "last_outcome"]
 
@@ -75,10 +76,9 @@ def discovery_by_page(known: DataFrame, pages: DataFrame, round_id: int) -> Data
     per_page = fresh.groupBy("page").agg(F.count(F.lit(1)).alias("new_ids"))
     n_known = known_ids.count()
     rows = visited.join(per_page, "page", "left").fillna(0, ["new_ids"])
-    running = F.sum("new_ids").over(Window.orderBy("page").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow))
-    return rows.select(F.col("page").cast("int"), F.col("new_ids").cast("bigint"),
-                       (running + F.lit(n_known)).cast("bigint").alias("total_ids"))
+    running = global_running_sum(rows, [F.asc("page")], "new_ids", "_running")
+    return running.select(F.col("page").cast("int"), F.col("new_ids").cast("bigint"),
+                          (F.col("_running") + F.lit(n_known)).cast("bigint").alias("total_ids"))
 
 
 def classify_outcome(status, body, parsed):

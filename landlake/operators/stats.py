@@ -32,12 +32,12 @@ def content_size_stats(documents: DataFrame, content: str = "content") -> DataFr
 def rank_domains(counts: DataFrame) -> DataFrame:
     """Domains by descending count, ties by domain in byte order, ranked 1..n.
 
-    The input is one row per domain, so the single ordered window holds only
-    the (small) domain list.
+    Ranked with a range-partitioned global numbering, so no single task
+    has to hold every domain.
     """
-    order = Window.orderBy(F.desc("doc_count"), F.asc("domain"))
-    return counts.select("domain", "doc_count",
-                         F.row_number().over(order).cast("int").alias("rank"))
+    from landlake.operators.ordering import global_row_number
+    return global_row_number(counts.select("domain", "doc_count"),
+                             [F.desc("doc_count"), F.asc("domain")])
 
 
 def preview_documents(documents: DataFrame, n: int = 3) -> DataFrame:

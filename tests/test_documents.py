@@ -105,3 +105,17 @@ def test_stats_plan_stays_in_the_jvm(spark, medium):
     assert "Python" not in plan
     assert "ReadSchema: struct<value:binary>" in plan
     assert "HashAggregate" in plan and "partial_count" in plan
+
+
+def test_global_ordering_helpers(spark):
+    from landlake.operators.ordering import global_row_number, global_running_sum
+    df = spark.createDataFrame([(i % 7, i) for i in range(50)], "a int, b int")
+    ranked = global_row_number(df, [F.desc("a"), F.asc("b")], partitions=5).collect()
+    assert sorted(ranked, key=lambda r: r.rank) == sorted(ranked, key=lambda r: (-r.a, r.b))
+    assert [r.rank for r in sorted(ranked, key=lambda r: r.rank)] == list(range(1, 51))
+    summed = {r.b: r.total for r in global_running_sum(df, [F.asc("b")], "a", "total",
+                                                       partitions=4).collect()}
+    running = 0
+    for b in range(50):
+        running += b % 7
+        assert summed[b] == running
