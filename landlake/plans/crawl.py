@@ -22,13 +22,27 @@ _DETAIL_LOG = T.StructType([T.StructField("list_id", T.StringType())] + _RESPONS
 def commit_crawl_round(spark: SparkSession, store_root: str, known: DataFrame,
                        stored: DataFrame, pages: DataFrame, details: DataFrame,
                        round_id: int = 1) -> CrawlStore:
-    """Run one round from the saved tables and commit its state."""
+    """Run one round from the saved tables and commit its state.
+
+    The per-page discovery counts and the progress counts of the round are
+    committed with it as reports.
+    """
     store = CrawlStore(spark, store_root)
     state = crawl.crawl_step(crawl.initial_state(known, stored), pages, details, round_id)
-    store.commit_round(state, round_id, base_payloads=stored)
+    reports = {"discovery": crawl.discovery_by_page(known, pages, round_id),
+               "progress": crawl.crawl_progress(known, stored, pages, round_id)}
+    store.commit_round(state, round_id, base_payloads=stored, reports=reports)
     return store
 
 
+def _round_reports(state: DataFrame, pages: DataFrame, round_id: int) -> dict:
+    """Per-page discovery and progress counts of a round, from its start state."""
+    known_ids = state.where(F.col("known")).select("list_id")
+    stored_ids = state.where(F.col("stored")).select("list_id")
+    return {"discovery": crawl.discovery_by_page(known_ids, pages, round_id),
+            "progress": crawl.crawl_progress(known_ids, stored_ids, pages, round_id)}
+
+
 def replay_history(spark: SparkSession, store_root: str, known: DataFrame,
                    stored: DataFrame, pages: DataFrame, details: DataFrame,
                    rounds: list[int]) -> DataFrame:
@@ -46,7 +60,8 @@ def replay_history(spark: SparkSession, store_root: str, known: DataFrame,
         if state is None:
             state = crawl.initial_state(known, stored)
         step = crawl.crawl_step(state, pages, details, round_id)
-        store.commit_round(step, round_id, base_payloads=stored)
+        store.commit_round(step, round_id, base_payloads=stored,
+                           reports=_round_reports(state, pages, round_id))
     final = store.state()
     if final is None:
         final = crawl.initial_state(known, stored)
@@ -117,5 +132,6 @@ def crawl_live_round(spark: SparkSession, store_root: str, known: DataFrame,
     details = detail_log.read(_DETAIL_LOG).where(F.col("stream") == detail_stream)
 
     step = crawl.crawl_step(state, page_rows, details, round_id)
-    store.commit_round(step, round_id, base_payloads=stored)
+    store.commit_round(step, round_id, base_payloads=stored,
+                       reports=_round_reports(state, page_rows, round_id))
     return store.state()

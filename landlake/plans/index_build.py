@@ -26,10 +26,15 @@ def index_chunks(corpus: DataFrame) -> DataFrame:
 
 
 def build_index(corpus: DataFrame, root: str, encoder: EncoderSpec) -> IndexBuild:
-    """Extract attributes, chunk, embed and commit a new index version."""
+    """Extract attributes, chunk, embed and commit a new index version.
+
+    The manifest of the new version also reports the build: documents read
+    (``raw_docs``) and chunks made (``chunks``).
+    """
     chunks = index_chunks(corpus)
     embedded = embed_texts(chunks, encoder)
-    manifest = write_index(embedded, root, encoder)
+    raw_docs = corpus.select("file_path").count()
+    manifest = write_index(embedded, root, encoder, {"raw_docs": raw_docs})
     return IndexBuild(manifest, corpus, chunks)
 
 

@@ -49,8 +49,16 @@ class CrawlStore:
             raise FileNotFoundError(f"no committed crawl round under {self.root}")
         return self.spark.read.parquet(*current["properties"]["payload_parts"])
 
+    def report(self, name: str) -> DataFrame:
+        """A report committed with the last round (e.g. ``discovery``)."""
+        current = self.last_commit()
+        if current is None or name not in current["properties"].get("reports", {}):
+            raise FileNotFoundError(f"no report {name!r} in the last crawl commit")
+        return self.spark.read.parquet(current["properties"]["reports"][name])
+
     def commit_round(self, state: DataFrame, round_id: int,
-                     base_payloads: DataFrame | None = None) -> dict:
+                     base_payloads: DataFrame | None = None,
+                     reports: dict[str, DataFrame] | None = None) -> dict:
         """Commit the state after ``round_id``.
 
         The state is written first and everything else is derived from the
@@ -80,10 +88,10 @@ class CrawlStore:
         (written.where(F.col("stored_round") == round_id)
          .select("list_id", "payload").write.parquet(new_path))
         parts.append(new_path)
-        return self.manifests_commit(written, round_id, known_path, parts, base_parts, state_path)
-
-    def manifests_commit(self, written: DataFrame, round_id: int, known_path: str,
-                         parts: list[str], base_parts: list[str], state_path: str) -> dict:
+        report_paths = {}
+        for name, df in (reports or {}).items():
+            report_paths[name] = f"{self.root}/reports/{name}/{uuid.uuid4().hex}"
+            df.write.parquet(report_paths[name])
         props = {"round": round_id, "known_path": known_path, "payload_parts": parts,
-                 "base_parts": base_parts}
+                 "base_parts": base_parts, "reports": report_paths}
         return self.manifests.commit_path(state_path, props)

@@ -62,9 +62,12 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(manifest["data_path"])
 
+    def new_data_path(self) -> str:
+        return f"{self.root}/data/{uuid.uuid4().hex}"
+
     def commit(self, df: DataFrame, properties: dict | None = None) -> dict:
         """Write ``df`` as the next version, then publish its manifest."""
-        data_path = f"{self.root}/data/{uuid.uuid4().hex}"
+        data_path = self.new_data_path()
         df.write.mode("errorifexists").parquet(data_path)
         return self.commit_path(data_path, properties)
 

@@ -187,6 +187,8 @@ def test_one_round_scenario(spark, scratch):
     assert {i for i, r in state.items() if r.outcome == "retry"} == {"4"}
     store = plans.commit_crawl_round(spark, f"{scratch}/crawl", known, stored, pages, details)
     assert {r.list_id for r in store.known_ids().collect()} == {"1", "2", "4", "5"}
+    assert sorted(tuple(r) for r in store.report("discovery").collect()) == [(0, 1, 3), (2, 2, 5)]
+    assert tuple(store.report("progress").first()) == (5, 1, 4)
     assert {r.list_id for r in store.payloads().collect()} == {"1", "2", "5"}
     again = plans.commit_crawl_round(spark, f"{scratch}/crawl", known, stored, pages, details)
     assert sorted(r.list_id for r in again.payloads().collect()) == ["1", "2", "5"]

@@ -86,3 +86,10 @@ def test_answers_with_fallback(spark, scratch, filtered):
     with pytest.raises(EncoderMismatch):
         rag.answer_questions(spark, questions, root, hashing_encoder(64), _counting_generator("h"),
                              f"{scratch}/run2")
+
+
+def test_build_reports_counts(spark, scratch):
+    build = index_build.build_index(_corpus(spark), f"{scratch}/index", ENCODER)
+    props = build.manifest["properties"]
+    assert props["raw_docs"] == 3
+    assert props["chunks"] == index_build.index_chunks(_corpus(spark)).count()
