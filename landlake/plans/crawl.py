@@ -45,11 +45,13 @@ def _round_reports(state: DataFrame, pages: DataFrame, round_id: int) -> dict:
 
 def replay_history(spark: SparkSession, store_root: str, known: DataFrame,
                    stored: DataFrame, pages: DataFrame, details: DataFrame,
-                   rounds: list[int]) -> DataFrame:
+                   rounds: list[int], with_reports: bool = False) -> DataFrame:
     """Apply the rounds in order, committing after each; resumes after a stop.
 
     Each round starts from the state the previous commit wrote, read back
-    from storage, so lineage never grows with the number of rounds.
+    from storage, so lineage never grows with the number of rounds.  With
+    ``with_reports`` every round also commits its discovery and progress
+    counts.
     """
     store = CrawlStore(spark, store_root)
     done = store.last_round()
@@ -60,8 +62,8 @@ def replay_history(spark: SparkSession, store_root: str, known: DataFrame,
         if state is None:
             state = crawl.initial_state(known, stored)
         step = crawl.crawl_step(state, pages, details, round_id)
-        store.commit_round(step, round_id, base_payloads=stored,
-                           reports=_round_reports(state, pages, round_id))
+        reports = _round_reports(state, pages, round_id) if with_reports else None
+        store.commit_round(step, round_id, base_payloads=stored, reports=reports)
     final = store.state()
     if final is None:
         final = crawl.initial_state(known, stored)
