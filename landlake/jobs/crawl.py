@@ -19,47 +19,57 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def load_crawl_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved crawl state per id: known, stored, its payload and whether that payload is a JSON object."""
     known, stored, _, _ = _inputs(spark, data_dir)
     return crawl.load_crawl_state(known, stored)
 
 
 def extract_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing ids on every successful list-page response, with their position on the page."""
     return crawl.extract_listing_ids(read_table(spark, data_dir, "page_responses"))
 
 
 def accumulate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved ids and ids shown on any successful page, with the round each first appeared (0 = saved)."""
     known, _, pages, _ = _inputs(spark, data_dir)
     return crawl.accumulate_ids(known, pages)
 
 
 def discovery_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per successful page of round 1: ids new to the round and the running total of known ids."""
     known, _, pages, _ = _inputs(spark, data_dir)
     return crawl.discovery_by_page(known, pages, ROUND)
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids known or shown in round 1 that still lack a stored payload, so need a detail fetch."""
     known, stored, pages, _ = _inputs(spark, data_dir)
     return crawl.crawl_frontier(known, stored, pages, ROUND)
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of each distinct detail request: ok, gone (404) or retry."""
     return crawl.classify_responses(read_table(spark, data_dir, "detail_responses"))
 
 
 def drop_gone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known id set after round 1: saved and shown ids minus those whose detail was gone."""
     return crawl.drop_gone_ids(*_inputs(spark, data_dir), ROUND)
 
 
 def merge_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored payloads after round 1: the saved ones plus the ok bodies, insert-only."""
     return crawl.merge_raw_listings(*_inputs(spark, data_dir), ROUND)
 
 
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of round 1: ids known, ids stored, ids pending a detail fetch."""
     known, stored, pages, _ = _inputs(spark, data_dir)
     return crawl.crawl_progress(known, stored, pages, ROUND)
 
 
 def crawl_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id after round 1: its outcome, whether it is still known, stored, and its payload."""
     return crawl.crawl_round(*_inputs(spark, data_dir), ROUND)
 
 
@@ -71,6 +81,7 @@ def save_crawl_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged round replayed in order from the saved state, committed per round; the final state."""
     known, stored, pages, details = _inputs(spark, data_dir)
     rounds = [r["round_id"] for r in pages.select("round_id").union(
         details.select("round_id")).distinct().collect()]

@@ -48,20 +48,24 @@ def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic streamed into the lake in bounded micro-batches; the lake read back."""
     return read_lake(spark, _ingest(spark, data_dir, max_files=8).lake)
 
 
 def write_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid documents appended to the domain-partitioned lake, replay-safe; the lake read back."""
     return ingest_stream(spark, data_dir)
 
 
 def stamp_processed_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid documents of the stream with the processing time of their micro-batch."""
     lake = read_lake(spark, _ingest(spark, data_dir, max_files=8).lake, with_position=True)
     return lake.select("partition", "offset", "domain", "filename", "content", "file_path",
                        "kafka_timestamp", "processed_at")
 
 
 def stream_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and content-size statistics of every non-empty micro-batch of the ingest."""
     return ingest.read_batch_stats(spark, _ingest(spark, data_dir, max_files=8))
 
 
@@ -105,6 +109,7 @@ def current_lake_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_lake_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An index built from the current lake documents instead of the file tree."""
     corpus = index_build.lake_corpus(_current_documents(spark, data_dir))
     root = new_run_dir(spark, "lake-index")
     index_build.build_index(corpus, root, ENCODER)
@@ -112,18 +117,21 @@ def index_lake_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One keyed message per document written to a message folder, read back."""
     folder = new_run_dir(spark, "messages")
     write_messages_op(publish.document_messages(scan_text_tree(spark, data_dir)), folder)
     return read_message_table(spark, folder).select("key", "value")
 
 
 def publish_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file tree published as keyed JSON messages; the messages read back."""
     folder = new_run_dir(spark, "messages")
     publish.publish_documents(read_table(spark, data_dir, "text_files"), DOCUMENT_ROOT, folder)
     return read_message_table(spark, folder).select("key", "value")
 
 
 def publish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of one publish run: .txt files found and messages sent."""
     folder = new_run_dir(spark, "messages")
     result = publish.publish_documents(read_table(spark, data_dir, "text_files"),
                                        DOCUMENT_ROOT, folder)

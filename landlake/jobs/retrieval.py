@@ -22,6 +22,7 @@ ENCODER = hashing_encoder(256)
 
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunks of every listing document, carrying the document's attributes."""
     return chunk_op(listing_documents(spark, data_dir))
 
 
@@ -43,18 +44,22 @@ def _built_index(spark: SparkSession, data_dir: str) -> str:
 
 
 def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus chunked, embedded and committed as a new index version; the index read back."""
     return read_index_op(spark, _built_index(spark, data_dir), ENCODER)
 
 
 def write_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new index version written with its manifest; the current index read back."""
     return build_index(spark, data_dir)
 
 
 def read_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current index opened after checking its encoder against the question encoder."""
     return read_index_op(spark, _built_index(spark, data_dir), ENCODER)
 
 
 def index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of an index build: documents read and chunks made."""
     return index_build.index_summary(scan_corpus_lenient(spark, data_dir))
 
 
@@ -69,6 +74,7 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact five nearest other vectors of every vector, by cosine similarity."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     hits = similarity.cosine_top_k(vectors, vectors.withColumnRenamed("vec_id", "neighbour_id"),
                                    query_key="vec_id", candidate_keys=["neighbour_id"],
@@ -83,25 +89,30 @@ def _hits(spark: SparkSession, data_dir: str, filtered: bool) -> tuple[DataFrame
 
 
 def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every question, its k most similar index chunks."""
     return _hits(spark, data_dir, False)[0]
 
 
 def filtered_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every question, its k most similar chunks among those passing its filter."""
     return _hits(spark, data_dir, True)[0]
 
 
 def build_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's hits rendered as numbered context blocks, in rank order."""
     hits, index = _hits(spark, data_dir, False)
     return answering.build_context(hits, index)
 
 
 def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer prompt of every question that has a context."""
     hits, index = _hits(spark, data_dir, False)
     questions = read_table(spark, data_dir, "questions")
     return answering.render_prompts(questions, answering.build_context(hits, index))
 
 
 def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One generator reply per prompt."""
     return answering.generate_answers(render_prompts(spark, data_dir),
                                       answering.extractive_generator())
 
@@ -114,8 +125,10 @@ def _answers(spark: SparkSession, data_dir: str, filtered: bool) -> DataFrame:
 
 
 def rag_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question answered from its k nearest chunks, or the fixed no-data reply."""
     return _answers(spark, data_dir, False)
 
 
 def rag_answer_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question answered under its own filter, or the fixed no-match reply."""
     return _answers(spark, data_dir, True)

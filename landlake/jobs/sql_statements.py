@@ -17,8 +17,10 @@ REFERENCE_SQL = ["path_attributes", "scan_text_tree", "message_key", "extract_li
 
 
 def reference_sql(name: str) -> str:
+    """The SQL statement stored for one job."""
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def all_reference_sql() -> dict[str, str]:
+    """Every stored SQL statement, by job name."""
     return {name: reference_sql(name) for name in REFERENCE_SQL}
