@@ -7,42 +7,74 @@ for it.  The scans below derive documents from such a listing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landlake.functions.text import decode_dropping, decode_strict, unify_newlines
 
 
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
 def read_file_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Every file under ``root`` as ``path, modification_time, length, content``.
 
-    Unreadable files are skipped rather than failing the scan.  Spark itself
-    skips empty files and names starting with "_" or ".".
+    Unreadable files are skipped rather than failing the scan, and a
+    missing root gives no rows.  Spark itself skips empty files and names
+    starting with "_" or ".".
     """
     reader = (spark.read.format("binaryFile")
               .option("recursiveFileLookup", "true")
               .option("ignoreCorruptFiles", "true"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(root)
+    try:
+        return reader.load(root)
+    except AnalysisException:
+        # A missing root holds no files.
+        return spark.createDataFrame([], BINARY_FILE_SCHEMA)
+
+
+def _unscheme_local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:/") else path
 
 
 def _root_parts(root: str) -> tuple[str, str]:
-    trimmed = root.rstrip("/")
+    trimmed = _unscheme_local(root).rstrip("/")
+    while trimmed.startswith("//"):
+        trimmed = trimmed[1:]
     return trimmed + "/", trimmed.rsplit("/", 1)[-1]
 
 
+def _plain_path(path: Column) -> Column:
+    """The path without a local ``file:`` scheme, as Spark's file sources add it."""
+    return F.regexp_replace(path, r"^file:(?://)?(?=/)", "")
+
+
 def path_attributes(files: DataFrame, root: str) -> DataFrame:
     """``path, domain, filename, file_path`` of every file under ``root``.
 
+    Paths may carry a local ``file:`` scheme (as ``binaryFile`` reports them)
+    or none; other schemes (``hdfs://``, ``s3a://``) must appear in ``root``
+    too.
+
     ``file_path`` is the path relative to the root, ``filename`` its last
     component and ``domain`` the folder just above the file, or the root's
     own name for a file directly under the root.  Nothing is normalised.
     """
     prefix, root_name = _root_parts(root)
-    rel = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
+    plain = _plain_path(F.col("path"))
+    rel = F.substring(plain, len(prefix) + 1, 1 << 30)
     parts = F.split(rel, "/")
-    return files.where(F.col("path").startswith(prefix)).select(
+    return files.where(plain.startswith(prefix)).select(
         "path",
         F.when(F.size(parts) > 1, F.element_at(parts, -2))
          .otherwise(F.lit(root_name)).alias("domain"),
@@ -52,9 +84,10 @@ def path_attributes(files: DataFrame, root: str) -> DataFrame:
 
 def _with_attributes(files: DataFrame, root: str, extra: list[Column]) -> DataFrame:
     prefix, root_name = _root_parts(root)
-    rel = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
+    plain = _plain_path(F.col("path"))
+    rel = F.substring(plain, len(prefix) + 1, 1 << 30)
     parts = F.split(rel, "/")
-    return files.where(F.col("path").startswith(prefix)).select(
+    return files.where(plain.startswith(prefix)).select(
         rel.alias("file_path"),
         F.when(F.size(parts) > 1, F.element_at(parts, -2))
          .otherwise(F.lit(root_name)).alias("domain"),

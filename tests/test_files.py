@@ -65,3 +65,28 @@ def test_scans_match_python_on_table(spark, medium):
     assert got == expected
     keys = {r.file_path: bytes(r.key) for r in jobs.message_key(spark, medium).collect()}
     assert keys == {k: f"{d}_{n}".encode() for k, (d, n, _) in expected.items()}
+
+
+def test_scan_of_a_real_folder(spark, scratch):
+    import os
+    import unicodedata
+
+    from landlake.sources.files import read_file_tree
+    root = os.path.join(scratch, "docs")
+    os.makedirs(os.path.join(root, "a", "b"))
+    os.makedirs(os.path.join(root, "quận 7"))
+    files = {"a/b/1.txt": b"one", "a/x y+z.txt": b"x", "top.txt": b"top",
+             "quận 7/crlf.txt": b"l1\r\nl2", unicodedata.normalize("NFD", "a/Đất.txt"): b"nfd",
+             "a/n.md": b"md"}
+    for rel, data in files.items():
+        with open(os.path.join(root, rel), "wb") as handle:
+            handle.write(data)
+    tree = read_file_tree(spark, root)
+    got = {r.file_path: (r.domain, r.content) for r in scan_text_tree(tree, root).collect()}
+    assert got == {"a/b/1.txt": ("b", "one"), "a/x y+z.txt": ("a", "x"), "top.txt": ("docs", "top"),
+                   "quận 7/crlf.txt": ("quận 7", "l1\nl2"),
+                   unicodedata.normalize("NFD", "a/Đất.txt"): ("a", "nfd")}
+    lenient = {r.file_path for r in scan_corpus_lenient(read_file_tree(spark, "file://" + root), root).collect()}
+    assert "a/n.md" in lenient and len(lenient) == 6
+    missing = read_file_tree(spark, os.path.join(scratch, "missing"))
+    assert scan_text_tree(missing, os.path.join(scratch, "missing")).count() == 0
