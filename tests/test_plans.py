@@ -25,6 +25,7 @@ def test_search_scores_in_cogrouped_cells(spark, medium):
     plan = _plan(retrieval.similarity_join(spark, medium))
     assert "FlatMapCoGroupsInPandas" in plan
     assert "row_number" in plan
+    assert "WindowGroupLimit" in plan
 
 
 def test_single_vector_search_is_one_pass(spark, medium):
