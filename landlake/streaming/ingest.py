@@ -13,6 +13,7 @@ committed and is replayed on restart.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -94,19 +95,30 @@ def valid_document_stream(spark: SparkSession, source: KafkaTopic | str,
     return documents.valid_documents(documents.decode_messages(messages))
 
 
+def stream_id(checkpoint: str) -> str:
+    """Lake stream id of a checkpoint folder.
+
+    Batch ids restart at 0 with a new checkpoint, so the id that keeps
+    their outputs apart is derived from the checkpoint location itself.
+    """
+    return "ingest-" + hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def start_ingest(spark: SparkSession, source: KafkaTopic | str, paths: IngestPaths,
-                 checkpoint: str, stream: str = "ingest", available_now: bool = False,
+                 checkpoint: str, stream: str | None = None, available_now: bool = False,
                  interval: str = BATCH_INTERVAL, max_per_trigger: int | None = None,
                  clock: Callable[[], dt.datetime] = documents.utc_now) -> StreamingQuery:
     """Start the ingest query with its own checkpoint folder.
 
     ``available_now`` reads everything there is and stops; otherwise a
     micro-batch runs every ``interval``.  A restart on the same checkpoint
-    resumes after the last committed batch.
+    resumes after the last committed batch.  ``stream`` names the query's
+    part of the lake and defaults to an id derived from the checkpoint.
     """
+    stream = stream or stream_id(checkpoint)
     handler = BatchIngestor(paths, stream, clock)
     writer = (valid_document_stream(spark, source, max_per_trigger).writeStream
-              .queryName(f"ingest_{stream}")
+              .queryName(stream.replace("-", "_"))
               .option("checkpointLocation", checkpoint)
               .foreachBatch(handler).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
