@@ -102,6 +102,7 @@ def passes_filter(location: Column, max_price: Column,
 
 
 _ALL = "*"
+_PRICES_PER_BUCKET = 100_000
 
 
 def _bucket_of(value: Column, bounds: list[float]) -> Column:
@@ -152,6 +153,9 @@ def filter_listings(questions: DataFrame, listings: DataFrame,
     capped_q = capped_q.where(~F.isnan("cap"))
 
     priced = by_price.where(F.col("price").isNotNull() & ~F.isnan("price"))
+    # At least ``price_buckets`` buckets, and more as distinct prices grow,
+    # so that one (key, bucket) window holds a bounded number of prices.
+    price_buckets = max(price_buckets, -(-priced.count() // _PRICES_PER_BUCKET))
     probs = [i / price_buckets for i in range(1, price_buckets)]
     bounds = sorted(set(priced.approxQuantile("price", probs, 0.001))) if probs else []
     n_buckets = len(bounds) + 1
