@@ -33,3 +33,9 @@ def is_json_integer(value: Column) -> Column:
 
 def is_json_string(value: Column) -> Column:
     return F.schema_of_variant(value) == F.lit("STRING")
+
+
+def is_json_number(value: Column) -> Column:
+    """The variant holds a JSON number (integer, decimal or floating point)."""
+    kind = F.schema_of_variant(value)
+    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL(")

@@ -100,3 +100,8 @@ def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "page_responses").where("round_id = 1")
     last = pages.agg({"page": "max"}).first()[0]
     return crawl.page_requests(spark, LIST_URL, 0, 0 if last is None else last + 1)
+
+
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price of every listing in each round with an ok detail, and its change."""
+    return crawl.listing_price_history(read_table(spark, data_dir, "detail_responses"))

@@ -8,10 +8,11 @@ is compared as an exact string everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landlake.functions.json import is_json_integer, is_json_object, is_json_string, parse_json
+from landlake.functions.json import (is_json_integer, is_json_number, is_json_object,
+                                     is_json_string, parse_json)
 from landlake.operators.ordering import global_running_sum
 
 STATE_COLUMNS = ["list_id", "known", "stored", "payload", "stored_round", "last_outcome"]
@@ -232,3 +233,25 @@ def detail_requests(ids: DataFrame, url_template: str) -> DataFrame:
     """``list_id, url`` with ``{list_id}`` of the template filled in."""
     return ids.select("list_id", F.replace(F.lit(url_template), F.lit("{list_id}"),
                                            F.col("list_id")).alias("url"))
+
+
+def listing_price_history(details: DataFrame) -> DataFrame:
+    """Per listing and round: the price of its latest ok payload and the change.
+
+    ``price`` is the payload's ``ad.price`` when it is a JSON number;
+    ``previous_price`` is the price in the listing's previous round with an
+    ok payload, and ``changed`` says whether the two differ.  The window is
+    partitioned by listing, so each group holds one row per round.
+    """
+    latest = (details.where(F.col("status") == 200)
+              .groupBy("list_id", "round_id")
+              .agg(F.max_by("body", F.struct("fetched_at", "fetch_id")).alias("body")))
+    parsed = _parsed(latest).where(F.col("_json").isNotNull())
+    raw = F.try_variant_get(F.col("_json"), "$.ad.price", "variant")
+    price = F.when(is_json_number(raw), F.variant_get(raw, "$", "double"))
+    priced = parsed.select("list_id", "round_id", price.alias("price"))
+    order = Window.partitionBy("list_id").orderBy("round_id")
+    previous = F.lag("price").over(order)
+    return priced.select(
+        "list_id", F.col("round_id").cast("int"), "price", previous.alias("previous_price"),
+        (F.col("price") != previous).alias("changed"))

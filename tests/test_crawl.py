@@ -201,3 +201,27 @@ def test_page_requests(spark):
                                                (3, "http://h/list?o=60&limit=20&p=3")]
     ids = spark.createDataFrame([("7",)], "list_id string")
     assert crawl.detail_requests(ids, "http://h/ad/{list_id}").first().url == "http://h/ad/7"
+
+
+def test_listing_price_history(spark, medium):
+    rows = spark.read.parquet(f"{medium}/detail_responses.parquet").collect()
+    latest = {}
+    for r in rows:
+        if r.status != 200:
+            continue
+        key = (r.list_id, r.round_id)
+        if key not in latest or (r.fetched_at, r.fetch_id) > (latest[key].fetched_at, latest[key].fetch_id):
+            latest[key] = r
+    expected = {}
+    for (lid, rnd), r in latest.items():
+        ok, o = _loads(r.body)
+        if not ok:
+            continue
+        price = o.get("ad", {}).get("price") if isinstance(o, dict) and isinstance(o.get("ad"), dict) else None
+        expected[(lid, rnd)] = float(price) if isinstance(price, (int, float)) and not isinstance(price, bool) else None
+    got = {(r.list_id, r.round_id): r for r in jobs.listing_price_history(spark, medium).collect()}
+    assert {k: v.price for k, v in got.items()} == expected
+    for (lid, rnd), r in got.items():
+        earlier = [k for k in expected if k[0] == lid and k[1] < rnd]
+        prev = expected[max(earlier, key=lambda k: k[1])] if earlier else None
+        assert r.previous_price == prev
