@@ -8,6 +8,7 @@ that worker runs.  Texts reach it in Arrow batches.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -40,7 +41,9 @@ class EncoderSpec:
         return _LOADED[self.name]
 
 
+@lru_cache(maxsize=1 << 18)
 def _hash_bucket(token: str, dim: int) -> int:
+    """Dimension of a token; memoised, since tokens repeat across texts."""
     return int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16) % dim
 
 
