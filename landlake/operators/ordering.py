@@ -29,15 +29,25 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
                       partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order``.
 
-    ``order`` must be a total order (add a unique tie-breaker).
+    ``order`` must be a total order (add a unique tie-breaker).  After the
+    range exchange each partition is sorted, so ``monotonically_increasing_id``
+    carries the partition index in its upper bits and the position within
+    the partition in its lower 33 bits; only the per-partition counts (one
+    row per partition, a bound set by ``partitions``) are aggregated and
+    broadcast back.
     """
-    ranged = _ranged(df, order, partitions)
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    numbered = ranged.withColumn("_local", local)
-    offsets = _offsets(ranged, F.lit(1))
-    return (numbered.join(offsets, "_part")
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ided = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+            .withColumn("_id", F.monotonically_increasing_id()))
+    ided = (ided.withColumn("_part", F.shiftright("_id", 33))
+            .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1))
+    sizes = ided.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    return (ided.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_part", "_local", "_offset"))
+            .drop("_id", "_part", "_local", "_offset"))
 
 
 def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str,
