@@ -10,7 +10,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-REFERENCE_SQL = ["path_attributes", "scan_text_tree", "message_key", "extract_listing_ids",
+REFERENCE_SQL = ["path_attributes", "scan_text_tree", "message_key", "publish_summary", "extract_listing_ids",
                  "classify_responses", "crawl_frontier", "load_crawl_state", "accumulate_ids",
                  "crawl_progress", "discovery_by_page", "crawl_round", "drop_gone_ids",
                  "merge_raw_listings", "top_k_search", "knn_self_join"]
