@@ -33,12 +33,23 @@ class AttemptTable:
 
     def write(self, df: DataFrame, stream: str, batch_id: int,
               partition_by: tuple[str, ...] = ()) -> str:
+        return self.write_group({None: df}, stream, batch_id, partition_by)
+
+    def write_group(self, frames: dict, stream: str, batch_id: int,
+                    partition_by: tuple[str, ...] = ()) -> str:
+        """Write several tables of one batch under a single commit.
+
+        A key of None writes directly under the root; any other key names a
+        sub-table read back with ``read(schema, table=key)``.
+        """
         attempt = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.root}/stream={stream}/batch_id={batch_id}/attempt={attempt}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
+        for table, df in frames.items():
+            base = self.root if table is None else f"{self.root}/{table}"
+            folder = f"{base}/stream={stream}/batch_id={batch_id}/attempt={attempt}"
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(folder)
         commit = {"committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
                   "stream": stream, "batch_id": int(batch_id), "attempt": attempt}
         (self.spark.createDataFrame([commit], COMMIT_SCHEMA).coalesce(1)
@@ -52,7 +63,7 @@ class AttemptTable:
         except AnalysisException:
             return None
 
-    def read(self, schema: T.StructType) -> DataFrame:
+    def read(self, schema: T.StructType, table: str | None = None) -> DataFrame:
         """Rows of the latest committed attempt of every batch.
 
         ``schema`` lists the data columns followed by any ``partition_by``
@@ -67,7 +78,8 @@ class AttemptTable:
             return self.spark.createDataFrame([], full)
         latest = commits.groupBy("stream", "batch_id").agg(
             F.max_by("attempt", "committed_at").alias("attempt"))
-        data = self.spark.read.schema(full).parquet(self.root)
+        base = self.root if table is None else f"{self.root}/{table}"
+        data = self.spark.read.schema(full).parquet(base)
         # One commit row per batch: small, but it grows with the life of the
         # stream, so adaptive execution decides from its measured size
         # whether to broadcast it.

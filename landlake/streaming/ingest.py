@@ -36,26 +36,14 @@ BATCH_INTERVAL = "10 seconds"
 
 @dataclass
 class IngestPaths:
-    """Where one ingest writes: the lake and its per-batch reports."""
+    """Where one ingest writes: the lake and its per-batch reports.
+
+    The reports (``batch_stats``, ``domain_ranks``, ``previews``) of a batch
+    share one commit under ``reports``.
+    """
     lake: str
     reports: str
 
-    @property
-    def batch_stats(self) -> str:
-        return f"{self.reports}/batch_stats"
-
-    @property
-    def domain_ranks(self) -> str:
-        return f"{self.reports}/domain_ranks"
-
-    @property
-    def previews(self) -> str:
-        return f"{self.reports}/previews"
-
-
-def _write_report(df: DataFrame, path: str, stream: str, batch_id: int) -> None:
-    AttemptTable(df.sparkSession, path).write(df, stream, batch_id)
-
 
 @dataclass
 class BatchIngestor:
@@ -72,18 +60,16 @@ class BatchIngestor:
             if stamped.isEmpty():
                 return
             write_lake(stamped, self.paths.lake, self.stream, batch_id)
-            report = stamped.select(
-                F.length("content").alias("size")).agg(
+            report = stamped.select(F.length("content").alias("size")).agg(
                 F.count(F.lit(1)).alias("doc_count"),
                 F.min("size").cast("int").alias("min_size"),
                 F.max("size").cast("int").alias("max_size"),
                 F.avg("size").cast("double").alias("avg_size"),
                 F.sum("size").cast("bigint").alias("total_size"))
-            _write_report(report, self.paths.batch_stats, self.stream, batch_id)
-            _write_report(stats.rank_domains(stats.domain_counts(stamped)),
-                          self.paths.domain_ranks, self.stream, batch_id)
-            _write_report(stats.preview_documents(stamped), self.paths.previews,
-                          self.stream, batch_id)
+            AttemptTable(stamped.sparkSession, self.paths.reports).write_group({
+                "batch_stats": report,
+                "domain_ranks": stats.rank_domains(stats.domain_counts(stamped)),
+                "previews": stats.preview_documents(stamped)}, self.stream, batch_id)
             self.batches.append(batch_id)
         finally:
             stamped.unpersist()
@@ -148,5 +134,5 @@ def run_then_stop(query: StreamingQuery, min_batches: int = 1, timeout_s: float
 def read_batch_stats(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """One row per committed non-empty batch."""
     data = T.StructType([f for f in BATCH_STATS_SCHEMA.fields if f.name != "batch_id"])
-    return AttemptTable(spark, paths.batch_stats).read(data).select(
+    return AttemptTable(spark, paths.reports).read(data, table="batch_stats").select(
         *[f.name for f in BATCH_STATS_SCHEMA.fields])
