@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlake.jobs.tables import read_table
-from landlake.llm import byte_bpe, decontamination, quality_rules, token_store
+from landlake.llm import byte_bpe, decontamination, near_duplicates, quality_rules, token_store
 from landlake.session import new_run_dir
 
 
@@ -55,3 +55,8 @@ def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
                                         tokenizer_path("byte_bpe_50k.json"))
     return encoded.select("row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near duplicates."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
