@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlake.jobs.tables import read_table
-from landlake.llm import byte_bpe, decontamination, near_duplicates, quality_rules, token_store
+from landlake.llm import (byte_bpe, conversations, decontamination, near_duplicates, quality_model,
+                          quality_rules, token_store, url_filter)
 from landlake.session import new_run_dir
 
 
@@ -60,3 +61,37 @@ def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the smallest id among its near duplicates."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+# Curated URL rules: host and the start of the path, with their verdicts.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
+             "net/es/": "block", "net/fr/": "block"}
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the curated rules or by those mined from them."""
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def labelled_statistics(stats: DataFrame, labels: DataFrame) -> DataFrame:
+    """Training rows: four fifths of the labelled documents, by a hash of their id."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    return (stats.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+            .where(fold != 0).withColumn("calibrate", fold == 4))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from four fifths of the labelled ones."""
+    folder = new_run_dir(spark, "statistics")
+    quality_model.document_statistics(read_table(spark, data_dir, "documents")).write.parquet(folder)
+    stats = spark.read.parquet(folder)
+    model = quality_model.train(labelled_statistics(stats, read_table(spark, data_dir, "labels")))
+    return quality_model.score_statistics(stats, model).select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"), "score",
+        (F.col("score") >= quality_model.KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def render_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged conversation that no longer one continues, as one training text."""
+    return conversations.render_conversations(read_table(spark, data_dir, "conversations"))
