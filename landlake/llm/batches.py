@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
@@ -12,3 +12,17 @@ def text_bytes(column: pa.Array) -> Iterator[bytes]:
     binary = column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary())
     for value in binary:
         yield value.as_py() or b""
+
+
+class WordCache(dict):
+    """Remembers ``compute(word)``; starts afresh when it holds ``limit`` words."""
+
+    def __init__(self, compute: Callable, limit: int = 400_000):
+        super().__init__()
+        self.compute, self.limit = compute, limit
+
+    def __missing__(self, word):
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[word] = self.compute(word)
+        return value

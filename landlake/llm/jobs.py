@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlake.jobs.tables import read_table
-from landlake.llm import (byte_bpe, conversations, decontamination, near_duplicates, quality_model,
-                          quality_rules, token_store, url_filter)
+from landlake.llm import (byte_bpe, conversations, decontamination, language_model, near_duplicates,
+                          quality_model, quality_rules, token_store, url_filter)
 from landlake.session import new_run_dir
 
 
@@ -95,3 +95,12 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged conversation that no longer one continues, as one training text."""
     return conversations.render_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10-probability of every document, learnt from nine tenths of them by a hash of the id."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = language_model.score_texts(documents, documents.where(~held_out))
+    return scored.select("row.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").withColumn(
+        "held_out", held_out)

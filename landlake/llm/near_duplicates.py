@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landlake.llm.batches import text_bytes
+from landlake.llm.batches import WordCache, text_bytes
 from landlake.llm.components import connected_components
 from landlake.session import new_run_dir, ship_package
 
@@ -40,7 +40,6 @@ SIMILARITY_PERCENT = 80
 FREQUENT_SHINGLES = 100_000
 # Shingles a task looks at together when it searches for repeated ones.
 COUNTED_TOGETHER = 4_000_000
-CACHE_WORDS = 400_000
 # Most document ids that are broadcast to pick out texts; beyond it, ids are joined.
 BROADCAST_IDS = 1_000_000
 
@@ -52,19 +51,13 @@ class Shingler:
     """Hashes texts into sorted sets of 64-bit shingles."""
 
     def __init__(self):
-        self.cache: dict[bytes, int] = {}
+        self.hashes = WordCache(xxhash.xxh3_64_intdigest)
 
     def shingles(self, text: bytes) -> np.ndarray:
         words = text.lower().split()       # bytes: only A-Z and ASCII white space
         if not words:
             return np.zeros(0, np.int64)
-        cache = self.cache
-        if len(cache) >= CACHE_WORDS:
-            cache.clear()
-        for word in words:
-            if word not in cache:
-                cache[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
+        hashes = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
         size = min(SHINGLE_WORDS, len(words))
         count = len(words) - size + 1
         mixed = np.full(count, size, np.uint64)
