@@ -6,9 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_END = "end of the landlake value"
+
+
 def parse_json(text: Column) -> Column:
-    """A variant of the JSON text, or null when it does not parse."""
-    return F.try_parse_json(text)
+    """A variant of the JSON text, or null when it is not exactly one JSON value.
+
+    The parser ignores what follows a value, so the text is parsed as the first
+    of two array elements and the second one must be found behind it.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))),
+                             "$", "array<variant>")
+    complete = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == _END)
+    return F.when(complete, F.get(pair, F.lit(0)))
 
 
 def starts_like_object(text: Column) -> Column:
@@ -26,9 +36,15 @@ def variant_type(value: Column) -> Column:
 
 
 def is_json_integer(value: Column) -> Column:
-    """The variant holds a JSON integer (any width, including big ones)."""
+    """The variant holds a JSON integer (any width, including big ones).
+
+    A number such as 110.0 is stored as a decimal without digits after the
+    point; only integers too large for 64 bits are such decimals as well.
+    """
     kind = F.schema_of_variant(value)
-    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+    large = F.abs(F.try_variant_get(value, "$", "decimal(38,0)")) > F.lit(2 ** 63 - 1)
+    return (kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+            | (kind.rlike(r"^DECIMAL\(\d+,0\)$") & F.coalesce(large, F.lit(False))))
 
 
 def is_json_string(value: Column) -> Column:

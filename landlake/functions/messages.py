@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landlake.functions.text import decode_replacing
 from landlake.schemas import DOCUMENT_SCHEMA
@@ -30,4 +31,8 @@ def parse_document(value: Column) -> Column:
     case-sensitive; a non-string member gives its compact JSON text; anything
     that is not one JSON object gives nulls in every field.
     """
-    return F.from_json(decode_replacing(value), DOCUMENT_SCHEMA)
+    # As a member of a larger object, text behind the value breaks that object.
+    wrapped = F.from_json(F.concat(F.lit('{"document":'), decode_replacing(value), F.lit(',"complete":1}')),
+                          T.StructType([T.StructField("document", DOCUMENT_SCHEMA),
+                                        T.StructField("complete", T.IntegerType())]))
+    return F.when(wrapped["complete"] == 1, wrapped["document"])

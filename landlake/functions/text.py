@@ -54,12 +54,20 @@ def decode_replacing(binary: Column) -> Column:
 def decode_dropping(binary: Column) -> Column:
     """UTF-8 text with every invalid byte sequence dropped.
 
-    Valid input is passed through untouched; only invalid input is repaired
-    and stripped of the replacement characters the repair inserted.
+    Valid input is passed through untouched.  Invalid input is repaired, which
+    marks every bad sequence with U+FFFD, and the marks are removed.  U+FFFD
+    characters of the text itself are written with an escape meanwhile.
     """
     text = as_text(binary)
-    return F.when(F.is_valid_utf8(text), text).otherwise(
-        F.regexp_replace(F.make_valid_utf8(text), "�", ""))
+    escape, mark = "\ufdd0", "\ufffd"
+    steps = [(escape, escape + "a"), (mark, escape + "b")]
+    escaped = text
+    for plain, code in steps:
+        escaped = F.replace(escaped, F.lit(plain), F.lit(code))
+    repaired = F.replace(F.make_valid_utf8(escaped), F.lit(mark), F.lit(""))
+    for plain, code in reversed(steps):
+        repaired = F.replace(repaired, F.lit(code), F.lit(plain))
+    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
 def unify_newlines(text: Column) -> Column:

@@ -76,7 +76,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = ingest.IngestPaths(lake=f"{run}/lake", reports=f"{run}/reports")
     checkpoint = f"{run}/checkpoint"
     first = ingest.start_ingest(spark, topic, paths, checkpoint, interval="1 second",
-                                max_per_trigger=8)
+                                max_per_trigger=2)
     ingest.run_then_stop(first, min_batches=1)
     second = ingest.start_ingest(spark, topic, paths, checkpoint, available_now=True,
                                  max_per_trigger=8)

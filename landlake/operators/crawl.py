@@ -243,13 +243,13 @@ def listing_price_history(details: DataFrame) -> DataFrame:
     ok payload, and ``changed`` says whether the two differ.  The window is
     partitioned by listing, so each group holds one row per round.
     """
-    latest = (details.where(F.col("status") == 200)
-              .groupBy("list_id", "round_id")
-              .agg(F.max_by("body", F.struct("fetched_at", "fetch_id")).alias("body")))
-    parsed = _parsed(latest).where(F.col("_json").isNotNull())
+    parsed = _parsed(details.where(F.col("status") == 200)).where(F.col("_json").isNotNull())
     raw = F.try_variant_get(F.col("_json"), "$.ad.price", "variant")
     price = F.when(is_json_number(raw), F.variant_get(raw, "$", "double"))
-    priced = parsed.select("list_id", "round_id", price.alias("price"))
+    latest = (parsed.select("list_id", "round_id", "fetched_at", "fetch_id", price.alias("price"))
+              .groupBy("list_id", "round_id")
+              .agg(F.max_by(F.struct("price"), F.struct("fetched_at", "fetch_id")).alias("latest")))
+    priced = latest.select("list_id", "round_id", "latest.price")
     order = Window.partitionBy("list_id").orderBy("round_id")
     previous = F.lag("price").over(order)
     return priced.select(

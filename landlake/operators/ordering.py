@@ -3,7 +3,8 @@
 ``Window.orderBy`` with no partitioning moves every row to one task.  Here
 the rows are range-partitioned on the ordering instead; each partition
 numbers (or sums) its own rows, and a table with one row per partition
-supplies the offset of everything before it.
+supplies the offset of everything before it.  The partitioned rows are
+checkpointed, since a second range exchange may draw other boundaries.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landlake.session import ensure_checkpoint_dir
+
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ensure_checkpoint_dir(df.sparkSession)
     return (df.repartitionByRange(n, *order)
-            .withColumn("_part", F.spark_partition_id()))
+            .withColumn("_part", F.spark_partition_id()).checkpoint())
 
 
 def _offsets(ranged: DataFrame, value: Column) -> DataFrame:
@@ -37,8 +41,9 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
     broadcast back.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ensure_checkpoint_dir(df.sparkSession)
     ided = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-            .withColumn("_id", F.monotonically_increasing_id()))
+            .withColumn("_id", F.monotonically_increasing_id()).checkpoint())
     ided = (ided.withColumn("_part", F.shiftright("_id", 33))
             .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1))
     sizes = ided.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -4,8 +4,7 @@ Each write of a (stream, batch) lands in a fresh ``attempt=`` partition and
 is then recorded by a one-row commit under ``_commits``.  Readers keep, per
 (stream, batch), only the latest committed attempt: an attempt that failed
 half-way has no commit and is never read, and a replayed batch supersedes
-its earlier attempt.  The filter on the partition columns lets Spark prune
-the files of superseded attempts at planning time.
+its earlier attempt.
 """
 
 from __future__ import annotations
@@ -48,7 +47,7 @@ class AttemptTable:
             folder = f"{base}/stream={stream}/batch_id={batch_id}/attempt={attempt}"
             writer = df.write.mode("errorifexists")
             if partition_by:
-                writer = writer.partitionBy(*partition_by)
+                writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
             writer.parquet(folder)
         commit = {"committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
                   "stream": stream, "batch_id": int(batch_id), "attempt": attempt}
@@ -76,7 +75,9 @@ class AttemptTable:
         commits = self.commits()
         if commits is None:
             return self.spark.createDataFrame([], full)
-        latest = commits.groupBy("stream", "batch_id").agg(
+        # The filter is always true; with one, the join prunes the partitions
+        # of superseded attempts while the query runs.
+        latest = commits.where(F.col("committed_at") > "").groupBy("stream", "batch_id").agg(
             F.max_by("attempt", "committed_at").alias("attempt"))
         base = self.root if table is None else f"{self.root}/{table}"
         data = self.spark.read.schema(full).parquet(base)

@@ -118,17 +118,21 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def run_then_stop(query: StreamingQuery, min_batches: int = 1, timeout_s: float = 120.0) -> None:
-    """Let a running query commit at least ``min_batches`` batches, then stop it."""
+def run_then_stop(query: StreamingQuery, min_batches: int = 1, timeout_s: float = 3600.0) -> None:
+    """Let a running query commit at least ``min_batches`` batches, then stop it.
+
+    Raises TimeoutError if it has not committed them in ``timeout_s`` seconds.
+    """
     deadline = time.time() + timeout_s
-    while time.time() < deadline:
-        progress = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-        if len(progress) >= min_batches:
-            break
-        if query.exception() is not None:
-            raise query.exception()
-        time.sleep(0.2)
-    query.stop()
+    try:
+        while sum(p.get("numInputRows", 0) > 0 for p in query.recentProgress) < min_batches:
+            if query.exception() is not None:
+                raise query.exception()
+            if time.time() > deadline:
+                raise TimeoutError(f"no {min_batches} committed batches in {timeout_s} s")
+            time.sleep(0.2)
+    finally:
+        query.stop()
 
 
 def read_batch_stats(spark: SparkSession, paths: IngestPaths) -> DataFrame:

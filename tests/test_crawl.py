@@ -207,7 +207,7 @@ def test_listing_price_history(spark, medium):
     rows = spark.read.parquet(f"{medium}/detail_responses.parquet").collect()
     latest = {}
     for r in rows:
-        if r.status != 200:
+        if r.status != 200 or not _loads(r.body)[0]:
             continue
         key = (r.list_id, r.round_id)
         if key not in latest or (r.fetched_at, r.fetch_id) > (latest[key].fetched_at, latest[key].fetch_id):
