@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 
 
@@ -26,3 +29,21 @@ class WordCache(dict):
             self.clear()
         value = self[word] = self.compute(word)
         return value
+
+
+class WordTokenizer:
+    """A tokenizer file's merges, applied to one word at a time."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark runs a task per core
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def encode(self, words: Iterable[str]) -> Iterator[bytes]:
+        """Every word's ids as little-endian unsigned 32-bit integers."""
+        words = iter(words)
+        while part := list(islice(words, 10_000)):
+            for found in self.tokenizer.encode_batch_fast(part, add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()

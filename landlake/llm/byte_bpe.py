@@ -2,12 +2,12 @@
 
 The corpus' most frequent words are counted, encoded once and compiled into a
 lexicon automaton (``lexicon``) that every worker maps into memory.  Other
-words are merged exactly, pair by pair in rank order, and remembered in a
-cache of bounded size.  Ids equal those of the tokenizer file's own library.
+words are merged exactly by the tokenizer library, many at a time, and
+remembered in a cache of bounded size.
 
 A word here is a blank with the characters up to the next one, which the
-tokenizer's split pattern never joins across, except where blanks stand in
-longer runs of white space; such texts are encoded as one piece.
+tokenizer's split pattern never joins across.  Longer runs of white space stay
+in one piece with the words beside them.
 
 Defined cases: a null or empty text has no tokens and decodes to an empty
 text; special tokens written in a text are encoded as such.
@@ -23,12 +23,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlake.llm.batches import text_bytes
+from landlake.llm.batches import WordTokenizer, text_bytes
 from landlake.llm.lexicon import Lexicon, build, save
 from landlake.session import ship_package
 
@@ -36,11 +35,10 @@ from landlake.session import ship_package
 LEXICON_WORDS = 50_000
 # Entries of a worker's cache, and of its word counter, before it starts afresh.
 CACHE_WORDS = 400_000
+TEXTS_TOGETHER = 200
 
-# The tokenizer's split pattern, with Unicode's white space spelled out.
-SPLIT = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+# Places where the tokenizer always splits: before a blank between two visible characters.
+_CUT = re.compile(r"(?<=\S)(?= \S)")
 _LONG_SPACE = re.compile(r"\s (?=\s|\Z)|\A (?=\s|\Z)")
 
 
@@ -51,68 +49,24 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class ByteBpe:
-    """Vocabulary and merges of a byte-level BPE tokenizer file."""
+class ByteBpe(WordTokenizer):
+    """A byte-level BPE tokenizer file: its merges, and the bytes of every id."""
 
     def __init__(self, definition: str):
+        super().__init__(definition)
         parsed = json.loads(definition)
-        letters = byte_letters()
-        back = {letter: b for b, letter in letters.items()}
-        vocabulary = {bytes(back[c] for c in token): i for token, i in parsed["model"]["vocab"].items()}
-        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.bytes_of = {i: token for token, i in vocabulary.items()}
-        self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
-        self.single = [vocabulary[bytes([b])] for b in range(256)]
-        self.merges = {}
-        for rank, pair in enumerate(parsed["model"]["merges"]):
-            a, b = (bytes(back[c] for c in part) for part in (pair if isinstance(pair, list) else pair.split(" ")))
-            self.merges[vocabulary[a], vocabulary[b]] = (rank, vocabulary[a + b])
-        self._special = (re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-                         if self.special else None)
-        self.pieces: dict[str, list[int]] = {}
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Join the lowest-ranked neighbours until no known pair is left."""
-        ids = [self.single[b] for b in piece]
-        merges = self.merges
-        while len(ids) > 1:
-            best = min((merges[pair] for pair in zip(ids, ids[1:]) if pair in merges), default=None)
-            if best is None:
-                break
-            joined, i = [], 0
-            while i < len(ids):
-                if i + 1 < len(ids) and merges.get((ids[i], ids[i + 1])) == best:
-                    joined.append(best[1])
-                    i += 2
-                else:
-                    joined.append(ids[i])
-                    i += 1
-            ids = joined
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        ids = []
-        for part in self._special.split(text) if self._special else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
-                continue
-            for piece in SPLIT.findall(part):
-                known = self.pieces.get(piece)
-                if known is None:
-                    if len(self.pieces) >= CACHE_WORDS:
-                        self.pieces.clear()
-                    known = self.pieces[piece] = self.merge(piece.encode())
-                ids += known
-        return ids
+        back = {letter: b for b, letter in byte_letters().items()}
+        self.bytes_of = {i: bytes(back[c] for c in token) for token, i in parsed["model"]["vocab"].items()}
+        self.bytes_of |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
 
     def decode(self, ids) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def words_of(text: str) -> list[str]:
-    """The text cut before every blank, or whole if blanks stand in longer white space."""
+    """The text cut before blanks, except those in or next to longer white space."""
     if _LONG_SPACE.search(text):
-        return [text]
+        return _CUT.split(text)
     first, *rest = text.split(" ")
     return ([first] if first else []) + [" " + word for word in rest]
 
@@ -129,9 +83,7 @@ def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
         counts: Counter = Counter()
         for batch in batches:
             for text in text_bytes(batch.column("text")):
-                words = words_of(text.decode("utf-8", "replace"))
-                if len(words) > 1:
-                    counts.update(words)
+                counts.update(words_of(text.decode("utf-8", "replace")))
                 if len(counts) >= CACHE_WORDS:
                     yield flush()
                     counts = Counter()
@@ -147,7 +99,8 @@ def compile_lexicon(documents: DataFrame, bpe: ByteBpe, text_column: str = "text
     """Write the automaton of the ``size`` most frequent words; returns its file."""
     frequent = (count_words(documents, text_column).where("n > 1")
                 .orderBy(F.desc("n"), "word").limit(size).select("word").collect())
-    parts = build({row.word.encode(): np.array(bpe.encode(row.word)) for row in frequent})
+    words = [row.word for row in frequent]
+    parts = build({word.encode(): np.frombuffer(ids, "<u4") for word, ids in zip(words, bpe.encode(words))})
     handle, path = tempfile.mkstemp(prefix="lexicon-", suffix=".bin")
     os.close(handle)
     save(parts, path)
@@ -161,21 +114,19 @@ class CorpusEncoder:
         self.bpe, self.lexicon = bpe, lexicon
         self.cache: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        words = words_of(text)
-        if len(words) == 1:
-            return np.array(self.bpe.encode(text), "<u4").tobytes()
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Every text's token ids as little-endian unsigned 32-bit integers."""
         if len(self.cache) >= CACHE_WORDS:
             self.cache.clear()
-        cache = self.cache
-        unseen = [word for word in set(words) if word not in cache]
-        if unseen:
-            ranks = self.lexicon.ranks([word.encode() for word in unseen])
-            for word, rank in zip(unseen, ranks):
-                ids = self.lexicon.ids_of(rank) if rank >= 0 else self.bpe.encode(word)
-                cache[word] = np.array(ids, "<u4").tobytes()
-        return b"".join(map(cache.__getitem__, words))
+        cache, split = self.cache, list(map(words_of, texts))
+        unseen, others = list(set().union(*split).difference(cache)), []
+        for word, rank in zip(unseen, self.lexicon.ranks([word.encode() for word in unseen]).tolist()):
+            if rank >= 0:
+                cache[word] = self.lexicon.ids_of(rank).astype("<u4").tobytes()
+            else:
+                others.append(word)
+        cache.update(zip(others, self.bpe.encode(others)))
+        return [b"".join(map(cache.__getitem__, words)) for words in split]
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str,
@@ -199,10 +150,9 @@ def encode_documents(documents: DataFrame, tokenizer_file: str,
     def encode(batches):
         encoder = CorpusEncoder(ByteBpe(shared.value), Lexicon(SparkFiles.get(name)))
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids = [encoder.encode(text.decode("utf-8", "replace"))
-                       for text in text_bytes(part.column("text"))]
+            for start in range(0, batch.num_rows, TEXTS_TOGETHER):
+                part = batch.slice(start, TEXTS_TOGETHER)
+                ids = encoder.encode([text.decode("utf-8", "replace") for text in text_bytes(part.column("text"))])
                 decoded = [encoder.bpe.decode(np.frombuffer(i, "<u4").tolist()) for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],

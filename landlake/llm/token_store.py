@@ -15,15 +15,12 @@ repeat an id follow each other; a null id comes first.
 
 from __future__ import annotations
 
-import os
-from itertools import islice
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landlake.llm.batches import text_bytes
+from landlake.llm.batches import WordTokenizer, text_bytes
 from landlake.session import ship_package
 
 SEGMENT_TOKENS = 2_000_000
@@ -97,21 +94,15 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = WordTokenizer(definition)
         self.cache: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
         if len(self.cache) >= CACHE_WORDS:
             self.cache.clear()
-        unseen = iter({word for word in words if word not in self.cache})
-        while part := list(islice(unseen, 10_000)):
-            encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in part],
-                                                       add_special_tokens=False)
-            for word, found in zip(part, encoded):
-                self.cache[word] = np.array(found.ids, "<u4").tobytes()
+        unseen = [word for word in set(words) if word not in self.cache]
+        self.cache.update(zip(unseen, self.tokenizer.encode(word.decode("utf-8", "replace") for word in unseen)))
         return b"".join(map(self.cache.__getitem__, words))
 
 
