@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landlake.jobs.tables import read_table
 from landlake.operators import crawl
@@ -69,8 +70,11 @@ def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per id after round 1: its outcome, whether it is still known, stored, and its payload."""
-    return crawl.crawl_round(*_inputs(spark, data_dir), ROUND)
+    """Round 1 run and committed in waves; per id its outcome, whether it is still known, stored, and its payload."""
+    store = crawl_plans.commit_crawl_round(spark, new_run_dir(spark, "crawl"),
+                                           *_inputs(spark, data_dir), ROUND)
+    return store.state_with_payloads().select(
+        "list_id", "outcome", F.col("known").alias("known_after"), F.col("stored").alias("stored_after"), "payload")
 
 
 def save_crawl_state(spark: SparkSession, data_dir: str) -> DataFrame:

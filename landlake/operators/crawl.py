@@ -15,7 +15,8 @@ from landlake.functions.json import (is_json_integer, is_json_number, is_json_ob
                                      is_json_string, parse_json)
 from landlake.operators.ordering import global_running_sum
 
-STATE_COLUMNS = ["list_id", "known", "stored", "payload", "stored_round", "last_outcome"]
+# Stored columns of a crawl state; payloads are kept apart, since they never change.
+STATE_COLUMNS = ["list_id", "known", "stored", "stored_round", "last_outcome", "outcome"]
 
 
 def _parsed(df: DataFrame, text: str = "body") -> DataFrame:
@@ -142,7 +143,12 @@ def crawl_step(state: DataFrame, pages: DataFrame, details: DataFrame,
     ``not_fetched``; stored ids report ``stored_before``.  Gone ids leave the
     known set, ok bodies become stored payloads (never replacing one).
     """
-    shown = page_ids(pages, round_id).select("list_id", F.lit(True).alias("shown"))
+    return apply_outcomes(state, page_ids(pages, round_id), latest_details(details, round_id), round_id)
+
+
+def apply_outcomes(state: DataFrame, shown: DataFrame, fetched: DataFrame, round_id: int) -> DataFrame:
+    """The state after a round that showed the ids ``shown`` and gave the outcomes ``fetched``."""
+    shown = shown.select("list_id", F.lit(True).alias("shown"))
     merged = (state.join(shown, "list_id", "full_outer")
               .select("list_id",
                       F.coalesce("known", F.lit(False)).alias("known"),
@@ -150,7 +156,6 @@ def crawl_step(state: DataFrame, pages: DataFrame, details: DataFrame,
                       F.coalesce("shown", F.lit(False)).alias("shown"),
                       "payload", "stored_round", "last_outcome"))
     frontier = (F.col("known") | F.col("shown")) & ~F.col("stored")
-    fetched = latest_details(details, round_id)
     joined = merged.join(fetched.withColumnRenamed("body", "fetched_body")
                          .withColumnRenamed("outcome", "fetched_outcome"), "list_id", "left")
     outcome = (F.when(F.col("stored"), F.lit("stored_before"))
@@ -178,6 +183,12 @@ def crawl_round(known: DataFrame, stored: DataFrame, pages: DataFrame,
                        F.col("stored").alias("stored_after"), "payload")
 
 
+def open_ids(state: DataFrame, shown: DataFrame) -> DataFrame:
+    """Ids that are known to ``state`` or in ``shown`` and have no stored payload."""
+    return (state.where(F.col("known") & ~F.col("stored")).select("list_id").unionByName(shown).distinct()
+            .join(state.where(F.col("stored")).select("list_id"), "list_id", "left_anti"))
+
+
 def crawl_frontier(known: DataFrame, stored: DataFrame, pages: DataFrame,
                    round_id: int = 1) -> DataFrame:
     """Ids known or shown this round that have no stored payload."""

@@ -1,4 +1,4 @@
-"""Crawl rounds over logged (or freshly fetched) responses, committed per round."""
+"""Crawl rounds over logged (or freshly fetched) responses, committed wave by wave."""
 
 from __future__ import annotations
 
@@ -19,19 +19,58 @@ _PAGE_LOG = T.StructType([T.StructField("page", T.IntegerType())] + _RESPONSE_FI
 _DETAIL_LOG = T.StructType([T.StructField("list_id", T.StringType())] + _RESPONSE_FIELDS)
 
 
+# Commits within a round; each covers an equal share of its ids.
+WAVES = 4
+
+
+def run_round(store: CrawlStore, known: DataFrame, stored: DataFrame, pages: DataFrame,
+              details: DataFrame, round_id: int, waves: int = WAVES, with_reports: bool = True) -> None:
+    """Run one round from the last committed state, or from the saved tables.
+
+    The ids to fetch are found once and dealt to waves by hash.  Every wave
+    commits its outcomes and payloads, so a stopped round resumes with the
+    first wave that is missing, and a committed round is left as it is.
+    """
+    if store.last_round() >= round_id:
+        return
+    state, shown, log = store.state(), crawl.page_ids(pages, round_id), store.round_log(round_id)
+    first = state is None
+    if first:
+        state = crawl.initial_state(known, stored)
+
+    progress = log.current()
+    if progress is None:
+        parts = []
+        if first:
+            parts.append(log.new_data_path())
+            (stored.groupBy("list_id").agg(F.max("payload").alias("payload"))
+             .select("list_id", F.lit("stored_before").alias("outcome"), "payload").write.parquet(parts[0]))
+        ids = crawl.open_ids(state, shown).withColumn("wave", F.pmod(F.xxhash64("list_id"), F.lit(waves)))
+        progress = log.commit(ids, {"waves": waves, "done": 0, "parts": parts})
+    ids, done = log.read(progress), progress["properties"]
+    for wave in range(done["done"], done["waves"]):
+        asked = details.join(ids.where(F.col("wave") == wave).select("list_id"), "list_id", "left_semi")
+        path = log.new_data_path()
+        crawl.latest_details(asked, round_id).select(
+            "list_id", "outcome", F.when(F.col("outcome") == "ok", F.col("body")).alias("payload")
+        ).write.parquet(path)
+        done = done | {"done": wave + 1, "parts": [*done["parts"], path]}
+        log.commit_path(progress["data_path"], done)
+
+    no_text = F.lit(None).cast("string")
+    outcomes = (store.read_parts(done["parts"]).where(F.col("outcome") != "stored_before")
+                .select("list_id", "outcome", no_text.alias("body")))
+    step = crawl.apply_outcomes(state.withColumn("payload", no_text), shown, outcomes, round_id)
+    reports = _round_reports(state, pages, round_id) if with_reports else None
+    store.commit_round(step, round_id, done["parts"], reports)
+
+
 def commit_crawl_round(spark: SparkSession, store_root: str, known: DataFrame,
                        stored: DataFrame, pages: DataFrame, details: DataFrame,
                        round_id: int = 1) -> CrawlStore:
-    """Run one round from the saved tables and commit its state.
-
-    The per-page discovery counts and the progress counts of the round are
-    committed with it as reports.
-    """
+    """Run one round from the saved tables; its discovery and progress counts are committed too."""
     store = CrawlStore(spark, store_root)
-    state = crawl.crawl_step(crawl.initial_state(known, stored), pages, details, round_id)
-    reports = {"discovery": crawl.discovery_by_page(known, pages, round_id),
-               "progress": crawl.crawl_progress(known, stored, pages, round_id)}
-    store.commit_round(state, round_id, base_payloads=stored, reports=reports)
+    run_round(store, known, stored, pages, details, round_id)
     return store
 
 
@@ -54,19 +93,10 @@ def replay_history(spark: SparkSession, store_root: str, known: DataFrame,
     counts.
     """
     store = CrawlStore(spark, store_root)
-    done = store.last_round()
     for round_id in sorted(rounds):
-        if round_id <= done:
-            continue
-        state = store.state()
-        if state is None:
-            state = crawl.initial_state(known, stored)
-        step = crawl.crawl_step(state, pages, details, round_id)
-        reports = _round_reports(state, pages, round_id) if with_reports else None
-        store.commit_round(step, round_id, base_payloads=stored, reports=reports)
-    final = store.state()
-    if final is None:
-        final = crawl.initial_state(known, stored)
+        run_round(store, known, stored, pages, details, round_id, with_reports=with_reports)
+    final = (crawl.initial_state(known, stored) if store.last_commit() is None
+             else store.state_with_payloads())
     return final.select("list_id", F.col("known").alias("known_after"),
                         F.col("stored").alias("stored_after"), "stored_round",
                         "last_outcome", "payload")
@@ -99,7 +129,7 @@ def crawl_live_round(spark: SparkSession, store_root: str, known: DataFrame,
     store = CrawlStore(spark, store_root)
     state = store.state() if store.last_round() else None
     if store.last_round() >= round_id:
-        return store.state()
+        return store.state_with_payloads()
     if state is None:
         state = crawl.initial_state(known, stored)
 
@@ -115,9 +145,7 @@ def crawl_live_round(spark: SparkSession, store_root: str, known: DataFrame,
     page_rows = page_log.read(_PAGE_LOG).where(F.col("stream") == page_stream)
 
     shown = crawl.page_ids(page_rows, round_id)
-    frontier = (state.where(F.col("known") & ~F.col("stored")).select("list_id")
-                .unionByName(shown).distinct()
-                .join(state.where(F.col("stored")).select("list_id"), "list_id", "left_anti"))
+    frontier = crawl.open_ids(state, shown)
     n_waves = max(1, -(-frontier.count() // wave_size))
     detail_log = AttemptTable(spark, f"{store.root}/responses/details")
     detail_stream = f"round{round_id}-waves{n_waves}"
@@ -133,7 +161,5 @@ def crawl_live_round(spark: SparkSession, store_root: str, known: DataFrame,
         detail_log.write(_logged(fetched, round_id), detail_stream, wave)
     details = detail_log.read(_DETAIL_LOG).where(F.col("stream") == detail_stream)
 
-    step = crawl.crawl_step(state, page_rows, details, round_id)
-    store.commit_round(step, round_id, base_payloads=stored,
-                       reports=_round_reports(state, page_rows, round_id))
-    return store.state()
+    run_round(store, known, stored, page_rows, details, round_id, waves=1)
+    return store.state_with_payloads()

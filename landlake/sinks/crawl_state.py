@@ -1,12 +1,11 @@
 """Committed crawl state: one manifest per round naming all of its tables.
 
-A commit writes three new folders (the full per-id state, the known-id
-snapshot and the payloads fetched this round) and then one manifest that
-names them together with the payload folders of earlier rounds.  The
-manifest is the single commit point: a reader sees the previous round or
-this one, never a mix, and a stopped run resumes after the last committed
-round.  Committing the same round again writes new folders and a newer
-manifest with the same content; nothing is overwritten or deleted.
+A round commits in waves: the outcomes and payloads of each wave are written
+once and named by the round's log, so a stopped round resumes with the first
+wave that is missing.  The round's own manifest then names the new per-id
+state, the known-id snapshot, the reports and the payload folders of all waves
+so far.  A reader sees the previous round or this one, never a mix.  Payloads
+are only ever appended; nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -19,6 +18,9 @@ from pyspark.sql import functions as F
 from landlake.operators.crawl import STATE_COLUMNS
 from landlake.sinks.versioned import VersionedTable
 
+# A part holds the outcome of each id asked for, with its payload if that is ok.
+PART_SCHEMA = "list_id string, outcome string, payload string"
+
 
 class CrawlStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -44,10 +46,23 @@ class CrawlStore:
         return self.spark.read.parquet(current["properties"]["known_path"])
 
     def payloads(self) -> DataFrame:
+        """``list_id`` and ``payload`` of every stored listing."""
         current = self.last_commit()
         if current is None:
             raise FileNotFoundError(f"no committed crawl round under {self.root}")
-        return self.spark.read.parquet(*current["properties"]["payload_parts"])
+        return (self.read_parts(current["properties"]["payload_parts"])
+                .where(F.col("outcome").isin("stored_before", "ok")).select("list_id", "payload"))
+
+    def state_with_payloads(self) -> DataFrame:
+        state, payloads = self.state(), self.payloads().withColumnRenamed("list_id", "_id")
+        return state.join(payloads, F.col("list_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+
+    def read_parts(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(PART_SCHEMA).parquet(*paths)
+
+    def round_log(self, round_id: int) -> VersionedTable:
+        """The ids to fetch in a round; its manifests name the waves committed so far."""
+        return VersionedTable(self.spark, f"{self.root}/waves/{round_id}")
 
     def report(self, name: str) -> DataFrame:
         """A report committed with the last round (e.g. ``discovery``)."""
@@ -56,42 +71,24 @@ class CrawlStore:
             raise FileNotFoundError(f"no report {name!r} in the last crawl commit")
         return self.spark.read.parquet(current["properties"]["reports"][name])
 
-    def commit_round(self, state: DataFrame, round_id: int,
-                     base_payloads: DataFrame | None = None,
+    def commit_round(self, state: DataFrame, round_id: int, new_parts: list[str],
                      reports: dict[str, DataFrame] | None = None) -> dict:
-        """Commit the state after ``round_id``.
+        """Commit the state after ``round_id`` and the payload parts that the round added.
 
-        The state is written first and everything else is derived from the
-        written copy, so the plan never reads a table it overwrites and a
-        rerun task cannot change what was committed.
+        The known-id snapshot is derived from the written state, so a rerun
+        task cannot change what was committed.
         """
         previous = self.last_commit()
         state_path = f"{self.root}/state/{uuid.uuid4().hex}"
         state.select(*STATE_COLUMNS).write.parquet(state_path)
-        written = self.spark.read.parquet(state_path)
-
         known_path = f"{self.root}/known/{uuid.uuid4().hex}"
-        written.where(F.col("known")).select("list_id").write.parquet(known_path)
-
-        parts = []
-        if previous is not None and int(previous["properties"]["round"]) < round_id:
-            parts = list(previous["properties"]["payload_parts"])
-        elif previous is not None:
-            parts = list(previous["properties"].get("base_parts", []))
-        base_parts = list(parts)
-        if not parts and base_payloads is not None:
-            base_path = f"{self.root}/payloads/round=0/{uuid.uuid4().hex}"
-            base_payloads.select("list_id", "payload").write.parquet(base_path)
-            parts = [base_path]
-            base_parts = list(parts)
-        new_path = f"{self.root}/payloads/round={round_id}/{uuid.uuid4().hex}"
-        (written.where(F.col("stored_round") == round_id)
-         .select("list_id", "payload").write.parquet(new_path))
-        parts.append(new_path)
+        (self.spark.read.parquet(state_path).where(F.col("known")).select("list_id")
+         .write.parquet(known_path))
         report_paths = {}
         for name, df in (reports or {}).items():
             report_paths[name] = f"{self.root}/reports/{name}/{uuid.uuid4().hex}"
             df.write.parquet(report_paths[name])
-        props = {"round": round_id, "known_path": known_path, "payload_parts": parts,
-                 "base_parts": base_parts, "reports": report_paths}
-        return self.manifests.commit_path(state_path, props)
+        parts = [] if previous is None else previous["properties"]["payload_parts"]
+        return self.manifests.commit_path(state_path, {
+            "round": round_id, "known_path": known_path, "payload_parts": [*parts, *new_parts],
+            "reports": report_paths})

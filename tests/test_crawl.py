@@ -194,6 +194,37 @@ def test_one_round_scenario(spark, scratch):
     assert sorted(r.list_id for r in again.payloads().collect()) == ["1", "2", "5"]
 
 
+def test_stopped_round_resumes_with_the_missing_waves(spark, medium, scratch, monkeypatch):
+    inputs = [spark.read.parquet(f"{medium}/{name}.parquet")
+              for name in ("known_ids", "stored_listings", "page_responses", "detail_responses")]
+    look_up, calls = crawl.latest_details, []
+
+    def stops_once(details, round_id):
+        calls.append(round_id)
+        if len(calls) == 3:
+            raise ConnectionError("stopped")
+        return look_up(details, round_id)
+
+    monkeypatch.setattr(crawl, "latest_details", stops_once)
+    with pytest.raises(ConnectionError):
+        plans.commit_crawl_round(spark, f"{scratch}/stopped", *inputs)
+    store = plans.commit_crawl_round(spark, f"{scratch}/stopped", *inputs)
+    assert len(calls) == plans.WAVES + 1
+    monkeypatch.undo()
+    whole = crawl.crawl_round(*inputs)
+    got = store.state_with_payloads().select(
+        "list_id", "outcome", F.col("known").alias("known_after"), F.col("stored").alias("stored_after"), "payload")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+    # The next round adds only the payloads it fetched.
+    before = set(store.last_commit()["properties"]["payload_parts"])
+    plans.run_round(store, *inputs, 2)
+    added = [p for p in store.last_commit()["properties"]["payload_parts"] if p not in before]
+    assert "payload" not in store.state().columns
+    assert (store.read_parts(added).where("payload is not null").count()
+            == store.state().where("stored_round = 2").count() > 0)
+
+
 def test_page_requests(spark):
     rows = crawl.page_requests(spark, "http://h/list?o={offset}&limit={limit}&p={page}", 1, 4).collect()
     assert [(r.page, r.url) for r in rows] == [(1, "http://h/list?o=20&limit=20&p=1"),
