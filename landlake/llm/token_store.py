@@ -15,6 +15,8 @@ repeat an id follow each other; a null id comes first.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +28,7 @@ from landlake.session import ship_package
 SEGMENT_TOKENS = 2_000_000
 RANK_BLOCK = 64               # bytes of a bitmap between two entries of its directory
 CACHE_WORDS = 400_000
+TEXTS_TOGETHER = 200
 
 LEVEL = "struct<codes: binary, more: binary, ranks: binary>"
 SEGMENT = (f"doc_ids array<bigint>, ends array<bigint>, n_tokens bigint, levels array<{LEVEL}>")
@@ -89,21 +92,28 @@ class PackedIds:
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that drops white space.
 
-    Every word goes through the tokenizer once and stays in a cache of bounded
-    size.
+    The unseen words of many texts go through the tokenizer together and stay in
+    a cache of bounded size.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = WordTokenizer(definition)
         self.cache: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Every text's token ids as little-endian unsigned 32-bit integers."""
         if len(self.cache) >= CACHE_WORDS:
             self.cache.clear()
-        unseen = [word for word in set(words) if word not in self.cache]
+        split = [text.split() for text in texts]
+        unseen = list(set().union(*split).difference(self.cache))
         self.cache.update(zip(unseen, self.tokenizer.encode(word.decode("utf-8", "replace") for word in unseen)))
-        return b"".join(map(self.cache.__getitem__, words))
+        return [b"".join(map(self.cache.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> WordEncoder:
+    """The worker's encoder; a task finds the words that earlier tasks there have encoded."""
+    return WordEncoder(definition)
 
 
 def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str,
@@ -125,15 +135,18 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
             ["doc_ids", "ends", "n_tokens", "levels"])
 
     def encode(batches):
-        encoder, doc_ids, ids, size = WordEncoder(shared.value), [], [], 0
+        encoder, doc_ids, ids, size = worker_encoder(shared.value), [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text"))):
-                doc_ids.append(doc_id)
-                ids.append(encoder.encode(text) + end)
-                size += len(ids[-1]) // 4
-                if size >= SEGMENT_TOKENS:
-                    yield segment(doc_ids, ids)
-                    doc_ids, ids, size = [], [], 0
+            for first in range(0, batch.num_rows, TEXTS_TOGETHER):
+                part = batch.slice(first, TEXTS_TOGETHER)
+                encoded = encoder.encode(list(text_bytes(part.column("text"))))
+                for doc_id, found in zip(part.column("doc_id").to_pylist(), encoded):
+                    doc_ids.append(doc_id)
+                    ids.append(found + end)
+                    size += len(ids[-1]) // 4
+                    if size >= SEGMENT_TOKENS:
+                        yield segment(doc_ids, ids)
+                        doc_ids, ids, size = [], [], 0
         if doc_ids:
             yield segment(doc_ids, ids)
 
