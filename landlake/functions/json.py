@@ -55,3 +55,9 @@ def is_json_number(value: Column) -> Column:
     """The variant holds a JSON number (integer, decimal or floating point)."""
     kind = F.schema_of_variant(value)
     return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL(")
+
+
+def json_number(value: Column, path: str) -> Column:
+    """The JSON number at ``path`` as a double, or null when there is none."""
+    found = F.try_variant_get(value, path, "variant")
+    return F.when(is_json_number(found), F.variant_get(found, "$", "double"))

@@ -109,3 +109,8 @@ def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price of every listing in each round with an ok detail, and its change."""
     return crawl.listing_price_history(read_table(spark, data_dir, "detail_responses"))
+
+
+def stale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored listings whose payload is unreadable or whose price later list pages contradict."""
+    return crawl.stale_listings(crawl_history_replay(spark, data_dir), read_table(spark, data_dir, "page_responses"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landlake.jobs.files import scan_text_tree
+from landlake.jobs.messages import valid_messages
 from landlake.jobs.retrieval import ENCODER
 from landlake.jobs.tables import DOCUMENT_ROOT, read_table
+from landlake.operators import history
 from landlake.operators.lake import CURRENT_COLUMNS, merge_current
-from landlake.plans import backfill, index_build, publish
+from landlake.plans import backfill, index_build, publish, reconcile
 from landlake.session import new_run_dir
 from landlake.sinks.lake import read_lake
 from landlake.sinks.messages import stage_topic, write_messages as write_messages_op
@@ -16,6 +18,7 @@ from landlake.sinks.versioned import VersionedTable
 from landlake.sources.index import read_index
 from landlake.sources.messages import read_message_table
 from landlake.streaming import ingest
+from landlake.streaming.quarantine import start_quarantine
 
 
 def _staged_topic(spark: SparkSession, data_dir: str) -> str:
@@ -142,3 +145,28 @@ def lake_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lake partition of a streaming ingest: documents, size and share."""
     from landlake.operators.stats import lake_partition_report as report
     return report(read_lake(spark, _ingest(spark, data_dir, max_files=8).lake, with_position=True))
+
+
+def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every document with the period in which it was current."""
+    table = VersionedTable(spark, new_run_dir(spark, "history"))
+    table.commit_if_changed(history.document_history(valid_messages(spark, data_dir)))
+    return table.read()
+
+
+def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that the ingest drops, with the reason, from a quarantine table."""
+    run = new_run_dir(spark, "quarantine")
+    ingest.run_until_caught_up(start_quarantine(
+        spark, _staged_topic(spark, data_dir), f"{run}/messages", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/messages")
+
+
+def reconcile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of every document between file tree and lake; due ones are published again."""
+    folder = new_run_dir(spark, "reconcile")
+    reconcile.compare_delivery(scan_text_tree(spark, data_dir),
+                               current_lake_documents(spark, data_dir)).write.parquet(f"{folder}/compared")
+    compared = spark.read.parquet(f"{folder}/compared")
+    reconcile.republish(compared, f"{folder}/messages")
+    return compared.drop("file")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landlake.jobs.files import scan_corpus_lenient
 from landlake.jobs.tables import read_table
-from landlake.operators import listings
+from landlake.operators import listings, valuation
 
 
 def listing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,8 @@ def crawled_listing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and price quartiles of the priced listings of each district."""
     return listings.price_by_district(listing_documents(spark, data_dir))
+
+
+def comparable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's price per square metre beside the median of comparable listings."""
+    return valuation.comparable_prices(listing_documents(spark, data_dir))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landlake.functions.json import (is_json_integer, is_json_number, is_json_object,
-                                     is_json_string, parse_json)
+from landlake.functions.json import (is_json_integer, is_json_object, is_json_string,
+                                     json_number, parse_json, variant_type)
 from landlake.operators.ordering import global_running_sum
 
 # Stored columns of a crawl state; payloads are kept apart, since they never change.
@@ -30,23 +30,28 @@ def successful_pages(pages: DataFrame) -> DataFrame:
     return parsed.where((F.col("status") == 200) & is_json_object(F.col("body"), F.col("_json")))
 
 
-def extract_listing_ids(pages: DataFrame) -> DataFrame:
-    """``fetch_id, round_id, page, position, list_id`` of each ad with an id.
+def listing_ads(pages: DataFrame) -> DataFrame:
+    """The rows of successful pages, one per ``ad`` with an id, its ``position`` and ``list_id``.
 
     A JSON integer id gives its decimal digits and a JSON string id itself;
     ads that are not objects or whose id is null or of another type are
     skipped, as are failed responses.
     """
     ok = successful_pages(pages)
-    ads = ok.select("fetch_id", "round_id", "page", F.posexplode(
+    ads = ok.select(*pages.columns, F.posexplode(
         F.try_variant_get(F.col("_json"), "$.ads", "array<variant>")).alias("position", "ad"))
     ident = ads.select("*", F.explode(F.array(
         F.try_variant_get(F.col("ad"), "$.list_id", "variant"))).alias("_id"))
     usable = ident.where(is_json_integer(F.col("_id")) | is_json_string(F.col("_id")))
-    return usable.select("fetch_id", "round_id", "page", F.col("position").cast("int"),
+    return usable.select(*pages.columns, F.col("position").cast("int"), "ad",
                          F.variant_get(F.col("_id"), "$", "string").alias("list_id"))
 
 
+def extract_listing_ids(pages: DataFrame) -> DataFrame:
+    """``fetch_id, round_id, page, position, list_id`` of each ad with an id."""
+    return listing_ads(pages).select("fetch_id", "round_id", "page", "position", "list_id")
+
+
 def page_ids(pages: DataFrame, round_id: int | None = None) -> DataFrame:
     """Distinct ids shown on successful pages (of one round, if given)."""
     ids = extract_listing_ids(pages if round_id is None else
@@ -255,8 +260,7 @@ def listing_price_history(details: DataFrame) -> DataFrame:
     partitioned by listing, so each group holds one row per round.
     """
     parsed = _parsed(details.where(F.col("status") == 200)).where(F.col("_json").isNotNull())
-    raw = F.try_variant_get(F.col("_json"), "$.ad.price", "variant")
-    price = F.when(is_json_number(raw), F.variant_get(raw, "$", "double"))
+    price = json_number(F.col("_json"), "$.ad.price")
     latest = (parsed.select("list_id", "round_id", "fetched_at", "fetch_id", price.alias("price"))
               .groupBy("list_id", "round_id")
               .agg(F.max_by(F.struct("price"), F.struct("fetched_at", "fetch_id")).alias("latest")))
@@ -266,3 +270,26 @@ def listing_price_history(details: DataFrame) -> DataFrame:
     return priced.select(
         "list_id", F.col("round_id").cast("int"), "price", previous.alias("previous_price"),
         (F.col("price") != previous).alias("changed"))
+
+
+def stale_listings(state: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stored listings that need a fresh detail fetch, which crawl rounds never give them.
+
+    ``state`` holds ``list_id, stored_after, stored_round, payload``.  A payload
+    without an ad is "unreadable"; a "price" differs from the one on the last
+    list page, of a later round than the payload's, that shows the listing.
+    """
+    stored = _parsed(state.where("stored_after").select("list_id", "stored_round", "payload"), "payload").select(
+        "list_id", "stored_round", json_number(F.col("_json"), "$.ad.price").alias("stored_price"),
+        F.coalesce(variant_type(F.try_variant_get("_json", "$.ad", "variant")).startswith("OBJECT"),
+                   F.lit(False)).alias("readable"))
+    ads = listing_ads(pages).select("list_id", "round_id", "fetched_at", "fetch_id", "position",
+                                    json_number(F.col("ad"), "$.price").alias("price"))
+    last = (ads.join(stored.select("list_id", "stored_round"), "list_id")
+            .where(F.col("round_id") > F.col("stored_round")).groupBy("list_id")
+            .agg(F.max_by(F.struct("price"), F.struct("fetched_at", "fetch_id", -F.col("position"))).alias("ad")))
+    shown = F.col("ad.price")
+    reason = F.when(~F.col("readable"), "unreadable").when(
+        F.col("ad").isNotNull() & ~shown.eqNullSafe(F.col("stored_price")), "price")
+    return stored.join(last, "list_id", "left").select(
+        "list_id", reason.alias("reason"), "stored_price", shown.alias("shown_price")).where("reason is not null")

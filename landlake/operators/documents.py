@@ -45,3 +45,22 @@ def stamp_processed_at(documents: DataFrame,
                        clock: Callable[[], dt.datetime] = utc_now) -> DataFrame:
     """Add one processing time, read once from ``clock``, to every row."""
     return documents.withColumn("processed_at", F.lit(clock()).cast("timestamp"))
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages that are no valid document, unchanged, with the reason.
+
+    ``reason`` is "empty", "not_object" (the value is not exactly one JSON
+    object) or "missing_field"; ``missing`` names the required fields that have
+    no value.
+    """
+    required = ["domain", "filename", "content"]
+    parsed = messages.select(
+        "partition", "offset", "key", "value", F.col("timestamp").alias("kafka_timestamp"),
+        F.inline(F.array(F.struct(parse_document(F.col("value")).alias("document")))))
+    missing = F.array_compact(F.array(*[F.when(F.col("document")[name].isNull(), name) for name in required]))
+    reason = (F.when(F.coalesce(F.octet_length("value"), F.lit(0)) == 0, "empty")
+              .when(F.col("document").isNull(), "not_object").otherwise("missing_field"))
+    return (parsed.select("partition", "offset", "key", "value", "kafka_timestamp",
+                          reason.alias("reason"), missing.alias("missing"))
+            .where(F.size("missing") > 0))

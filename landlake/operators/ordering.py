@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from landlake.session import ensure_checkpoint_dir
 
 
-def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+def range_slices(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """The rows, checkpointed, with ``_part``: the slice of the ordering that they are in."""
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ensure_checkpoint_dir(df.sparkSession)
     return (df.repartitionByRange(n, *order)
@@ -58,7 +59,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
 def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str,
                        partitions: int | None = None) -> DataFrame:
     """Add ``name`` = sum of ``value`` over all rows up to this one in ``order``."""
-    ranged = _ranged(df, order, partitions)
+    ranged = range_slices(df, order, partitions)
     local = F.sum(value).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow))
     summed = ranged.withColumn("_local", local)

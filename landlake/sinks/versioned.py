@@ -71,6 +71,18 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(data_path)
         return self.commit_path(data_path, properties)
 
+    def commit_if_changed(self, df: DataFrame) -> dict:
+        """Write ``df`` as the next version, unless the current one holds the same rows."""
+        data_path = self.new_data_path()
+        df.write.mode("errorifexists").parquet(data_path)
+        written = self.spark.read.parquet(data_path)
+        row_hash = F.xxhash64(*written.columns).cast("decimal(38,0)")
+        digest = str(written.agg(F.sum(row_hash)).first()[0])
+        current = self.current()
+        if current is not None and current["properties"].get("digest") == digest:
+            return current
+        return self.commit_path(data_path, {"digest": digest})
+
     def commit_path(self, data_path: str, properties: dict | None = None) -> dict:
         """Publish an already written, complete folder as the next version."""
         current = self.current()
