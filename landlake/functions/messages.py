@@ -31,8 +31,7 @@ def parse_document(value: Column) -> Column:
     case-sensitive; a non-string member gives its compact JSON text; anything
     that is not one JSON object gives nulls in every field.
     """
-    # As a member of a larger object, text behind the value breaks that object.
-    wrapped = F.from_json(F.concat(F.lit('{"document":'), decode_replacing(value), F.lit(',"complete":1}')),
-                          T.StructType([T.StructField("document", DOCUMENT_SCHEMA),
-                                        T.StructField("complete", T.IntegerType())]))
-    return F.when(wrapped["complete"] == 1, wrapped["document"])
+    # As the first of two array elements; text behind the value breaks or lengthens the array.
+    pair = F.from_json(F.concat(F.lit("["), decode_replacing(value), F.lit(',{"domain":"end"}]')),
+                       T.ArrayType(DOCUMENT_SCHEMA))
+    return F.when((F.size(pair) == 2) & (F.get(pair, F.lit(1))["domain"] == "end"), F.get(pair, F.lit(0)))

@@ -105,10 +105,6 @@ def chunk_documents(documents: DataFrame, text: str = "text", key: str = "file_p
     a few large row groups still chunks in parallel.
     """
     ship_package(documents.sparkSession)
-    target = documents.sparkSession.sparkContext.defaultParallelism * 2
-    spread = documents
-    if documents.rdd.getNumPartitions() < target:
-        spread = documents.repartition(target)
-    exploded = spread.select(key, *keep, F.posexplode(chunk_texts(F.col(text), size, overlap))
-                             .alias("chunk_id", "chunk"))
+    exploded = documents.repartition(key).select(
+        key, *keep, F.posexplode(chunk_texts(F.col(text), size, overlap)).alias("chunk_id", "chunk"))
     return exploded.select(key, F.col("chunk_id").cast("int"), F.col("chunk").alias("text"), *keep)

@@ -3,8 +3,8 @@
 Each micro-batch is decoded and validated with the batch operators, stamped
 with one processing time, persisted once, and then written to the lake and
 summarised (count, content sizes, ranked domain counts, a 3-row preview).
-Every output is partitioned by stream and batch id and written with dynamic
-partition overwrite, so a batch replayed after a failure replaces its own
+Every output is a new committed attempt of its stream and batch id, and readers
+keep the latest one, so a batch replayed after a failure replaces its own
 output and the sinks stay exactly-once together with the checkpoint.  An
 empty batch writes nothing.  Any write error fails the batch, so it is not
 committed and is replayed on restart.
