@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.9
-# Tokens in a larger share of the labelled URLs say nothing about a site.
-MAX_TOKEN_SHARE = 0.5
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -54,11 +52,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``tokens``, ``verdict``, ``confidence`` and ``support`` of the rules found in
     rows of ``tokens`` and ``verdict``."""
-    total = labelled.count()
-    common = (labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()
-              .where(F.col("count") > total * MAX_TOKEN_SHARE).select("token").collect())
-    telling = F.array_except("tokens", F.array(*[F.lit(row.token) for row in common]).cast("array<string>"))
-    baskets = labelled.select(F.concat(telling, F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
+    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     verdict = F.col("consequent")[0]
     return (model.associationRules.where(verdict.startswith("="))

@@ -22,6 +22,14 @@ def test_rules_and_parts_of_urls(spark):
     assert judge_urls(df.limit(0), RULES).count() == 0
 
 
+def test_a_token_of_most_urls_keeps_its_rules(spark):
+    urls = [f"http://s{i}.net/es/{i}" for i in range(60)] + [f"http://s{i}.com/a{i}/" for i in range(40)]
+    df = spark.createDataFrame([(i, url) for i, url in enumerate([*urls, "http://new.org/es/1"])],
+                               "page_id long, url string")
+    got = {r.row.page_id: (r.rule, r.verdict) for r in judge_urls(df, RULES).collect()}
+    assert got[100] == (None, "block")
+
+
 def test_snapshots_and_copies_of_conversations_go(spark):
     full = ["hi", "hello", "bye", "ciao"]
     rows = [(1, t, "user", full[t]) for t in range(2)] + [(2, t, "user", full[t]) for t in range(4)]
