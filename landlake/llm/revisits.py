@@ -9,7 +9,8 @@ not-modified response may update replace the stored ones.
 The as-of join works day by day, with the last response of earlier days
 carried forward, so that a URL captured very often is spread over many tasks.
 
-Defined cases: records without a URL or date stay unresolved; of responses at
+Defined cases: revisits without a URL or date are missing their response, and
+responses without them are never used; of responses at
 the same instant the largest record id wins, and a response at the revisit's
 own instant counts as earlier; repeated records are each resolved.
 """
@@ -26,15 +27,16 @@ TRACKING = r"^(utm_\w+|gclid|fbclid)="
 
 def canonical_url(url: Column) -> Column:
     """Lower-case host without ``www.`` and default port, no scheme, fragment or tracking
-    parameters, the others in order."""
+    parameters, the others in order.  A URL without ``://`` after its scheme stays as it is."""
     plain = F.regexp_replace(url, "(?s)#.*$", "")
     host = F.lower(F.regexp_extract(plain, r"^[^:/?#]+://([^/?#]*)", 1))
     host = F.regexp_replace(F.regexp_replace(host, r"^www\.", ""), r":(80|443)$", "")
     path = F.regexp_replace(F.regexp_extract(plain, r"^[^:/?#]+://[^/?#]*([^?]*)", 1), "/+$", "")
     query = F.filter(F.split(F.regexp_extract(plain, r"(?s)\?(.*)$", 1), "&"),
                      lambda p: (p != "") & ~p.rlike(TRACKING))
-    return F.concat(host, path, F.when(F.size(query) > 0, F.concat(
+    canonical = F.concat(host, path, F.when(F.size(query) > 0, F.concat(
         F.lit("?"), F.array_join(F.array_sort(query), "&"))).otherwise(F.lit("")))
+    return F.when(url.rlike("^[^:/?#]+://"), canonical).otherwise(url)
 
 
 def parse_headers(block: Column) -> Column:
@@ -56,10 +58,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``outcome`` is ``resolved``, ``changed`` (validators differ) or ``missing``.
     """
     parsed = records.where(F.col("record_type").isin("response", "revisit")).select(
-        "record_id", "record_type", "captured_at", canonical_url(F.col("url")).alias("canonical"),
+        "record_id", "record_type", "url", "captured_at", canonical_url(F.col("url")).alias("canonical"),
         F.to_date("captured_at").alias("day"), parse_headers(F.col("http_headers")).alias("headers"))
     full = F.when(F.col("record_type") == "response", F.struct("captured_at", "record_id", "headers"))
-    marked = parsed.withColumn("full", full)
+    placed = F.coalesce((F.col("url") != "") & F.col("captured_at").isNotNull(), F.lit(False))
+    marked = parsed.where(placed).withColumn("full", full)
     key = F.when(F.col("record_type") == "response", F.struct("captured_at", "record_id"))
     days = marked.groupBy("canonical", "day").agg(F.max_by("full", key).alias("last"))
     earlier = Window.partitionBy("canonical").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,6 +73,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "record_type = 'revisit'")
     found = seen.join(carried, ["canonical", "day"], "left").select(
         "record_id", "canonical", "captured_at", "headers", F.coalesce("seen", "carried").alias("source"))
+    found = found.unionByName(parsed.where(~placed & (F.col("record_type") == "revisit")).select(
+        "record_id", "canonical", "captured_at", "headers"), allowMissingColumns=True)
     stored = F.col("source.headers")
 
     def agree(name: str) -> Column:

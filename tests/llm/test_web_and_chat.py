@@ -61,3 +61,16 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert (got[3].outcome, got[3].refers_to) == ("resolved", 1)
     assert got[3].headers == {"etag": "x", "server": "s", "date": "d2"}
     assert [got[i].outcome for i in (4, 5, 6)] == ["changed", "missing", "missing"]
+
+
+def test_revisits_match_only_their_own_url(spark):
+    day = "2026-01-0{} 00:00:00".format
+    rows = [(1, "response", "dns:a.org", day(1)), (2, "response", "urn:x:1", day(2)), (3, "response", None, day(2)),
+            (4, "response", "b.org/p", None), (5, "response", "", day(2)),
+            (11, "revisit", "dns:a.org", day(3)), (12, "revisit", "urn:x:2", day(3)), (13, "revisit", None, day(3)),
+            (14, "revisit", "b.org/p", None), (15, "revisit", "b.org/p", day(3)), (16, "revisit", "", day(3)),
+            (17, "revisit", "dns:a.org", None)]
+    df = spark.createDataFrame(rows, "record_id long, record_type string, url string, at string").selectExpr(
+        "*", "cast(at as timestamp) as captured_at", "'' as http_headers")
+    got = {r.record_id: (r.outcome, r.refers_to) for r in resolve_revisits(df).collect()}
+    assert got == {11: ("resolved", 1)} | {i: ("missing", None) for i in range(12, 18)}
