@@ -10,14 +10,16 @@ shingles is at least 0.8.  The join is a grouped prefix join:
    length and position rule out most of those.
 3. Surviving group pairs are expanded to their classes and verified exactly.
 
-Only what connects documents matters, so a shingle's groups are first compared
-with one leader each, the group with the fewest rarer shingles.  What these
-links connect needs no further comparison; all other pairs get one.  A large
-group of near copies so costs one comparison per member, not one per pair.
+To find what is connected, a shingle's groups are first compared with one
+leader each, the group with the fewest rarer shingles.  What these links
+connect needs no further comparison; all other pairs get one.  Links can then
+only be inside components.  They are counted there block by block, as matrix
+products inside tasks, so that no pair becomes a row.
 
 Defined cases: texts shorter than a shingle are one shingle; texts without
 words have an empty set and link with nothing; rows that repeat an id count as
-one document, linked by any of its texts.
+one document, linked by any of its texts, but each has its own links; rows
+without an id are grouped and counted like all others.
 """
 
 from __future__ import annotations
@@ -42,6 +44,9 @@ FREQUENT_SHINGLES = 100_000
 COUNTED_TOGETHER = 4_000_000
 # Most document ids that are broadcast to pick out texts; beyond it, ids are joined.
 BROADCAST_IDS = 1_000_000
+# Classes of a component in one block, and shingles compared at a time, when links are counted.
+BLOCK_CLASSES = 512
+BLOCK_SHINGLES = 4096
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                      0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -178,13 +183,62 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                         ).select("a", "b")
 
 
-def near_duplicates(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``documents``.
+def _count_links(cell: pa.Table) -> pa.Table:
+    """Per class of a cell: the documents of other classes in it that are similar enough.
 
-    ``component_id`` is the smallest id reachable over links, the document's
-    own included.
+    A cell has one or two blocks of a component; of two, only pairs across them count.
     """
-    spark = documents.sparkSession
+    sets = [np.asarray(s.values) for s in cell.column("shingles")]
+    sizes = np.array([len(s) for s in sets])
+    copies = cell.column("copies").to_numpy()
+    block = cell.column("block").to_numpy()
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), times[column] > 1
+    row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_SHINGLES):
+        start, end = np.searchsorted(column, [first, first + BLOCK_SHINGLES])
+        has = np.zeros((len(sets), BLOCK_SHINGLES), np.float32)
+        has[row[start:end], column[start:end] - first] = 1
+        common += (has @ has.T).astype(np.int64)
+    similar = common * 100 >= (sizes[:, None] + sizes - common) * SIMILARITY_PERCENT
+    if cell.column("low")[0].as_py() != cell.column("high")[0].as_py():
+        similar &= block[:, None] != block
+    np.fill_diagonal(similar, False)
+    return pa.table({"class_id": cell.column("class_id"), "links": pa.array(similar @ copies, pa.int64())})
+
+
+def _links_of_classes(classes: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
+    """``class_id`` and ``links``, the documents of other classes that it links with."""
+    placed = classes.join(parts, F.col("class_id") == F.col("node")).select("class_id", "copies", "component")
+    large = placed.groupBy("component").agg(
+        F.ceil(F.count("*") / BLOCK_CLASSES).alias("blocks")).where("blocks > 1")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = (placed.join(F.broadcast(large), "component", "left")
+             .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")))
+             .join(sets.withColumnRenamed("doc_id", "class_id"), "class_id").withColumn("other", other)
+             .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "class_id", "copies", "shingles"))
+    return (cells.groupBy("component", "low", "high").applyInArrow(_count_links, "class_id long, links long")
+            .groupBy("class_id").agg(F.sum("links").alias("links")))
+
+
+def _keyed(documents: DataFrame, text_column: str) -> DataFrame:
+    """The written rows of ``documents`` as ``row``, each with its own ``key``, its ``doc_id`` and ``text``."""
+    folder = new_run_dir(documents.sparkSession, "keyed-documents")
+    documents.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(folder)
+    return documents.sparkSession.read.parquet(folder).select(
+        "key", "row", F.col("row.doc_id").cast("long").alias("doc_id"),
+        F.col("row")[text_column].cast("string").alias("text"))
+
+
+def _grouped(keyed: DataFrame, count_links: bool) -> DataFrame:
+    """``key``, ``doc_id``, ``n_shingles``, ``component`` (its smallest key) and, if asked for,
+    ``n_links`` of every row."""
+    spark = keyed.sparkSession
     ship_package(spark)
     folder = new_run_dir(spark, "near-duplicates")
 
@@ -192,11 +246,11 @@ def near_duplicates(documents: DataFrame, text_column: str = "text") -> DataFram
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col(text_column).cast("string").alias("text"))
+    texts = keyed.select(F.col("key").alias("doc_id"), "text")
     shingled = written(_shingled(texts), "shingled")
-    filled = shingled.where("n > 0 and doc_id is not null")
-    classes = written(filled.groupBy("set_key", "prefix_key", "n").agg(F.min("doc_id").alias("class_id")),
-                      "classes")
+    filled = shingled.where("n > 0")
+    classes = written(filled.groupBy("set_key", "prefix_key", "n").agg(
+        F.min("doc_id").alias("class_id"), F.count("*").alias("copies")), "classes")
     groups = classes.groupBy("prefix_key", "n").agg(F.min("class_id").alias("group_id"))
     members = written(classes.join(groups, ["prefix_key", "n"]).select("group_id", "class_id", "n"), "members")
 
@@ -242,17 +296,36 @@ def near_duplicates(documents: DataFrame, text_column: str = "text") -> DataFram
     other_pairs = written(across.select(*ids).union(inside.select(*ids)).distinct(), "other-pairs")
     more = written(_verified(other_pairs, sets), "more-links")
 
-    # Documents that repeat an id tie the classes of their texts together.
-    own = (filled.join(classes, ["set_key", "prefix_key", "n"])
-           .select("doc_id", "class_id", "n"))
-    ties = own.where("doc_id != class_id").join(
-        classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    parts = connected_components(links.union(more).union(ties.select("doc_id", "class_id")))
-    found = (own.join(parts, F.col("class_id") == F.col("node"), "left")
-             .select("doc_id", F.col("n").alias("n_shingles"),
-                     F.coalesce("component", "class_id").alias("component_id")))
-    alone = shingled.where("n = 0 or doc_id is null").select("doc_id", "n", "doc_id")
-    return found.union(alone)
+    parts = connected_components(links.union(more))
+    found = (shingled.select(F.col("doc_id").alias("key"), "set_key", "n")
+             .join(classes.select("set_key", "class_id", "copies"), "set_key", "left")
+             .join(parts, F.col("class_id") == F.col("node"), "left"))
+    n_links = []
+    if count_links:
+        found = found.join(_links_of_classes(classes, parts, sets), "class_id", "left")
+        n_links = [F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links")]
+    found = found.select("key", F.col("n").alias("n_shingles"),
+                         F.coalesce("component", "class_id", "key").alias("component"), *n_links)
+    return written(found.join(keyed.select("key", "doc_id"), "key"), "found")
+
+
+def near_duplicates(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every row of ``documents``.
+
+    ``component_id`` is the smallest id reachable over links, the document's
+    own included; it is null if no row there has an id.  ``n_links`` counts the
+    other rows whose text is similar enough, exact copies included.
+    """
+    found = _grouped(_keyed(documents, text_column), count_links=True)
+    # Documents that repeat an id tie the components of their texts together.
+    repeated = (found.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low != high"))
+    ties = connected_components(found.join(repeated, "doc_id").select(
+        F.col("component").alias("a"), F.col("low").alias("b")))
+    found = (found.join(ties.toDF("component", "tied"), "component", "left")
+             .withColumn("component", F.coalesce("tied", "component")))
+    names = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return found.join(names, "component").select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def keep_one_of_each(documents: DataFrame, text_column: str = "text") -> DataFrame:

@@ -60,23 +60,25 @@ def _components(texts):
     for i, text in enumerate(texts):
         words = (text or "").encode().lower().split()
         sets[i] = frozenset(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
-    part = {i: i for i in sets}
+    part, links = {i: i for i in sets}, {i: set() for i in sets}
     for _ in sets:
         for i in sets:
             for j in sets:
                 common = len(sets[i] & sets[j])
                 if common and 100 * common >= 80 * len(sets[i] | sets[j]):
                     part[i] = part[j] = min(part[i], part[j])
-    return {i: (len(sets[i]), part[i]) for i in sets}
+                    links[i].add(j)
+    return {i: (len(sets[i]), part[i], len(links[i] - {i})) for i in sets}
 
 
 def test_near_duplicates_match_all_pairs(spark, documents):
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(documents).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_duplicates.near_duplicates(documents).collect()}
     assert got == _components(TEXTS)
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
 
-def test_near_copies_of_growing_distance(spark):
+def test_near_copies_of_growing_distance(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 7)
     random, texts = np.random.default_rng(3), []
     for _ in range(60):
         words = list(WORDS[:120])
@@ -84,9 +86,9 @@ def test_near_copies_of_growing_distance(spark):
             words[at] = f"new{random.integers(1_000_000)}"
         texts.append(" ".join(words))
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(df).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_duplicates.near_duplicates(df).collect()}
     assert got == _components(texts)
-    assert near_duplicates.keep_one_of_each(df).count() == len({c for _, c in got.values()})
+    assert near_duplicates.keep_one_of_each(df).count() == len({c for _, c, _ in got.values()})
 
 
 def test_benchmark_passages_are_found_and_cut(spark, documents):
