@@ -329,6 +329,8 @@ def near_duplicates(documents: DataFrame, text_column: str = "text") -> DataFram
 
 
 def keep_one_of_each(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """``documents`` without those that a near duplicate with a smaller id stands for."""
-    kept = near_duplicates(documents, text_column).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """One row of every group of near duplicates: the one with the smallest id, rows without an id last."""
+    keyed = _keyed(documents, text_column)
+    kept = _grouped(keyed, count_links=False).groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")).select("first.key")
+    return keyed.join(kept, "key", "left_semi").select("row.*")

@@ -91,6 +91,20 @@ def test_near_copies_of_growing_distance(spark, monkeypatch):
     assert near_duplicates.keep_one_of_each(df).count() == len({c for _, c, _ in got.values()})
 
 
+def test_one_row_stays_of_rows_without_or_with_repeated_ids(spark):
+    near, other = LONG.replace("w200 ", "other "), " ".join(reversed(WORDS))
+    rows = [(None, "alone without an id"), (None, None), (3, near), (3, other), (1, LONG), (5, "copy"), (5, "copy"),
+            (None, LONG), (None, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.keep_one_of_each(df).collect()]
+    assert collections.Counter(kept) == collections.Counter(
+        [(None, "alone without an id"), (None, None), (3, other), (1, LONG), (5, "copy"), (None, "")])
+    found = collections.Counter(map(tuple, near_duplicates.near_duplicates(df).select(
+        "doc_id", "component_id", "n_links").collect()))
+    assert found == collections.Counter([(None, None, 0)] * 3 + [(3, 1, 2), (3, 1, 0), (1, 1, 2), (None, 1, 2)]
+                                        + [(5, 5, 1)] * 2)
+
+
 def test_benchmark_passages_are_found_and_cut(spark, documents):
     passage = " ".join(WORDS[20:40])
     items = spark.createDataFrame([("a", passage), ("b", "Two, WORDS!"), ("b", "nowhere to be found"), (None, "one"),
