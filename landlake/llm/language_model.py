@@ -84,10 +84,16 @@ class ClassModel:
         return xxhash.xxh3_64_intdigest(word) >> 2 & ~0xFF | of
 
     @staticmethod
-    def features(numbers: np.ndarray) -> np.ndarray:
-        """Two weight rows per token: of the word before it and of the one before that."""
-        before = np.concatenate((np.zeros(2, np.uint64), numbers[:-1]))
-        rows = np.stack((before[1:] * _FACTORS[0], before[:-1] * _FACTORS[1]))
+    def features(texts: list[np.ndarray]) -> np.ndarray:
+        """Two weight rows per token: of the word before it and of the one before that,
+        0 where its text has none."""
+        numbers = np.concatenate(texts)
+        starts = np.cumsum([0, *map(len, texts[:-1])])
+        last, skipped = np.zeros_like(numbers), np.zeros_like(numbers)
+        last[1:], skipped[2:] = numbers[:-1], numbers[:-2]
+        last[starts] = skipped[starts] = 0
+        skipped[starts[starts + 1 < len(numbers)] + 1] = 0
+        rows = np.stack((last * _FACTORS[0], skipped * _FACTORS[1]))
         return (rows >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.intp)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
@@ -111,7 +117,7 @@ def _train_classes(texts: DataFrame, model: ClassModel) -> ClassModel:
 
         def step():
             numbers = np.concatenate(held_numbers)
-            rows, truth = local.features(numbers), (numbers & np.uint64(0xFF)).astype(np.intp)
+            rows, truth = local.features(held_numbers), (numbers & np.uint64(0xFF)).astype(np.intp)
             slope = np.exp(local.scores(rows))
             slope /= slope.sum(1, keepdims=True)
             slope[np.arange(len(truth)), truth] -= 1
@@ -191,7 +197,7 @@ def score_texts(documents: DataFrame, training: DataFrame, text_column: str = "t
                 """Class log-probabilities of the texts held back, scored together."""
                 numbers = np.concatenate(part)
                 classes = (numbers & np.uint64(0xFF)).astype(np.intp)
-                rows, values = model.features(numbers), -in_class[classes]
+                rows, values = model.features(part), -in_class[classes]
                 for i in range(0, len(numbers), BATCH_TOKENS):
                     scores = model.scores(rows[:, i:i + BATCH_TOKENS])
                     own = scores[np.arange(len(scores)), classes[i:i + BATCH_TOKENS]]

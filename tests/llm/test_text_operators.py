@@ -187,3 +187,21 @@ def test_language_model_beats_word_counts(spark, medium):
         expected = sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens)
         assert (r.n_tokens, r.n_known) == (len(tokens), sum(counts[w] > 0 for w in tokens))
         assert abs(r.base_score - expected) < 1e-6 * abs(expected)
+
+
+def test_likelihood_does_not_depend_on_other_texts(spark, documents):
+    texts = ["one", "", "two words", LONG, "", "two words", "one", LONG, "w1 w2 w3", "two words"]
+    together = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.row.doc_id: r.score for r in language_model.score_texts(together, documents).collect()}
+    spread = {r.row.doc_id: r.score for r in language_model.score_texts(
+        together.repartition(len(texts), "doc_id"), documents).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == pytest.approx(got[texts.index(text)], rel=1e-6)
+        assert got[i] == pytest.approx(spread[i], rel=1e-6)
+
+
+def test_context_ends_at_the_start_of_a_text():
+    texts = [np.array(t, np.uint64) << np.uint64(40) for t in ([5, 6, 7, 8], [9], [5, 6, 7, 8], [5, 6])]
+    rows = language_model.ClassModel.features(texts)
+    alone = [language_model.ClassModel.features([t]) for t in texts]
+    assert (rows == np.concatenate(alone, 1)).all()
