@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlake.jobs.tables import read_table
-from landlake.llm import (byte_bpe, conversations, decontamination, language_model, near_duplicates,
-                          quality_model, quality_rules, token_store, url_filter)
+from landlake.llm import (byte_bpe, conversations, decontamination, filter_audit, language_model, near_duplicates,
+                          quality_model, quality_rules, token_counts, token_store, url_filter)
 from landlake.session import new_run_dir
 
 
@@ -104,3 +104,20 @@ def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language_model.score_texts(documents, documents.where(~held_out))
     return scored.select("row.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").withColumn(
         "held_out", held_out)
+
+
+# Tokens that fit into one training sequence.
+SEQUENCE_TOKENS = 512
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and token count of every document, and whether it is longer than a training sequence."""
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"),
+                                        tokenizer_path("byte_bpe_50k.json"), new_run_dir(spark, "token-cache"))
+    return counted.select("row.doc_id", "n_bytes", "n_tokens",
+                          (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
+
+
+def audit_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in all of their orders."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
