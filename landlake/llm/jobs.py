@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landlake.jobs.tables import read_table
 from landlake.llm import (byte_bpe, conversations, decontamination, filter_audit, language_model, near_duplicates,
-                          quality_model, quality_rules, token_counts, token_store, url_filter)
+                          quality_model, quality_rules, token_alignment, token_counts, token_store, url_filter)
 from landlake.session import new_run_dir
 
 
@@ -121,3 +121,10 @@ def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five filters remove from each source, in all of their orders."""
     return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer belong together in every document."""
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"),
+                                           tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return aligned.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -16,12 +16,12 @@ from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"
 _WIDE_SPACE = re.compile(r"\s | \s|\A | \Z")
-_BLANK_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+BLANK_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 
 
 def words_behind_blanks(text: str) -> list[str]:
     """The text cut at the single blanks between visible characters; other white space stays in the words."""
-    return _BLANK_BETWEEN.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+    return BLANK_BETWEEN.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
 
 
 class PieceBpe:
