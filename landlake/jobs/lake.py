@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landlake.jobs.files import scan_text_tree
 from landlake.jobs.messages import valid_messages
 from landlake.jobs.retrieval import ENCODER
 from landlake.jobs.tables import DOCUMENT_ROOT, read_table
 from landlake.operators import history
+from landlake.operators.chunking import chunk_documents
+from landlake.operators.embedding import embed_texts
 from landlake.operators.lake import CURRENT_COLUMNS, merge_current
-from landlake.plans import backfill, index_build, publish, reconcile
+from landlake.operators.temporal_search import top_k_as_of
+from landlake.plans import backfill, index_build, index_refresh, publish, reconcile
 from landlake.session import new_run_dir
 from landlake.sinks.lake import read_lake
 from landlake.sinks.messages import stage_topic, write_messages as write_messages_op
@@ -119,6 +123,22 @@ def index_lake_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_index(spark, root, ENCODER)
 
 
+# When the job below takes its old index from the topic.
+REFRESH_FROM = "2026-04-15 00:00:00+00:00"
+
+
+def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An index of the topic's first weeks brought up to date with all later messages."""
+    messages = valid_messages(spark, data_dir)
+    is_new = F.col("kafka_timestamp") >= F.lit(REFRESH_FROM).cast("timestamp")
+    documents, root = VersionedTable(spark, new_run_dir(spark, "current")), new_run_dir(spark, "lake-index")
+    documents.commit(merge_current(None, messages.where(~is_new)))
+    index_build.build_index(index_build.lake_corpus(documents.read()), root, ENCODER)
+    documents.commit(merge_current(documents.read(), messages.where(is_new)))
+    index_refresh.refresh_index(index_build.lake_corpus(documents.read()), root, ENCODER)
+    return read_index(spark, root, ENCODER)
+
+
 def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed message per document written to a message folder, read back."""
     folder = new_run_dir(spark, "messages")
@@ -154,6 +174,17 @@ def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def search_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every question, the k most similar chunks of the document versions current when it was asked."""
+    versions = document_history(spark, data_dir).select(
+        F.struct("file_path", "version", "valid_from", "valid_to").alias("version"), F.col("content").alias("text"))
+    folder = new_run_dir(spark, "version-chunks")
+    chunks = chunk_documents(versions, key="version", keep=())
+    embed_texts(chunks, ENCODER).select("version.*", "chunk_id", "embedding").write.parquet(folder)
+    questions = embed_texts(read_table(spark, data_dir, "questions"), ENCODER, text="question")
+    return top_k_as_of(questions, spark.read.parquet(folder), ["file_path", "version", "chunk_id"], F.col("k"))
+
+
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that the ingest drops, with the reason, from a quarantine table."""
     run = new_run_dir(spark, "quarantine")

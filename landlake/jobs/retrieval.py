@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landlake.jobs.files import scan_corpus_lenient
 from landlake.jobs.listings import listing_documents
 from landlake.jobs.tables import read_table
-from landlake.operators import answering, similarity
+from landlake.operators import answering, keywords, similarity
 from landlake.operators.chunking import chunk_documents as chunk_op
 from landlake.operators.embedding import embed_texts as embed_op
 from landlake.operators.embedding import hashing_encoder
@@ -98,6 +98,16 @@ def filtered_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hits(spark, data_dir, True)[0]
 
 
+def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every question, its k best chunks by keywords and similarity together."""
+    index = read_index_op(spark, _built_index(spark, data_dir), ENCODER)
+    questions = read_table(spark, data_dir, "questions")
+    depth = keywords.list_depth(F.col("k"))
+    terms = keywords.build_keyword_index(index, new_run_dir(spark, "keyword-index"))
+    return keywords.fuse_hits(questions, keywords.keyword_search(questions, terms, depth),
+                              rag.search(questions.withColumn("k", depth), index, ENCODER))
+
+
 def build_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's hits rendered as numbered context blocks, in rank order."""
     hits, index = _hits(spark, data_dir, False)
