@@ -15,13 +15,14 @@ from landlake.operators.embedding import embed_texts
 from landlake.operators.lake import CURRENT_COLUMNS, merge_current
 from landlake.operators.temporal_search import top_k_as_of
 from landlake.plans import backfill, index_build, index_refresh, publish, reconcile
+from landlake.schemas import DECODED_COLUMNS
 from landlake.session import new_run_dir
 from landlake.sinks.lake import read_lake
-from landlake.sinks.messages import stage_topic, write_messages as write_messages_op
+from landlake.sinks.messages import stage_topic, stage_topic_in_order, write_messages as write_messages_op
 from landlake.sinks.versioned import VersionedTable
 from landlake.sources.index import read_index
 from landlake.sources.messages import read_message_table
-from landlake.streaming import ingest
+from landlake.streaming import ingest, ordered
 from landlake.streaming.quarantine import start_quarantine
 
 
@@ -185,6 +186,29 @@ def search_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_as_of(questions, spark.read.parquet(folder), ["file_path", "version", "chunk_id"], F.col("k"))
 
 
+def _run_in_order(spark: SparkSession, data_dir: str, folder: str, handler) -> None:
+    """The topic through an ordered stream that is stopped after its first batch and started again."""
+    files = stage_topic_in_order(read_table(spark, data_dir, "messages"), f"{folder}/topic")
+    first = ordered.start_ordered(spark, f"{folder}/topic", folder, handler, max_per_trigger=files)
+    ingest.run_then_stop(first, min_batches=1)
+    ingest.run_until_caught_up(ordered.start_ordered(spark, f"{folder}/topic", folder, handler, available_now=True,
+                                                     max_per_trigger=files))
+
+
+def ingest_without_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic in the lake without messages that were sent twice within an hour."""
+    run = new_run_dir(spark, "without-replays")
+    _run_in_order(spark, data_dir, run, lambda state: ordered.ReplayFilter(f"{run}/lake", state))
+    return read_lake(spark, f"{run}/lake", with_position=True).select(*DECODED_COLUMNS)
+
+
+def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per domain in sliding one-hour windows of producer time, late ones apart."""
+    run = new_run_dir(spark, "ingest-rates")
+    _run_in_order(spark, data_dir, run, lambda state: ordered.RateCounter(f"{run}/rates", state))
+    return ordered.read_rates(spark, f"{run}/rates")
+
+
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that the ingest drops, with the reason, from a quarantine table."""
     run = new_run_dir(spark, "quarantine")
