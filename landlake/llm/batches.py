@@ -8,6 +8,8 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def text_bytes(column: pa.Array) -> Iterator[bytes]:
@@ -47,3 +49,26 @@ class WordTokenizer:
         while part := list(islice(words, 10_000)):
             for found in self.tokenizer.encode_batch_fast(part, add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
+
+
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The rows of ``counts`` with a count ``n`` above a threshold, which at most ``size`` rows are.
+
+    The threshold comes from a histogram of the counts' logarithms.  Taking the
+    first rows in order would send as many from every partition to the driver.
+    ``counts`` is read twice, so it should be a written table.
+    """
+    level = F.floor(F.log2("n") * 16)
+    lowest = None
+    for found, rows in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        size -= rows
+        if size < 0:
+            break
+        lowest = found
+    return counts.where(level >= F.lit(lowest))
+
+
+def summed(arrays: DataFrame, size: int, dtype: type) -> np.ndarray:
+    """The sum of the arrays in a column of bytes, added up in a tree of tasks; zeros if there are none."""
+    return (arrays.rdd.map(lambda row: np.frombuffer(row[0], dtype))
+            .treeAggregate(np.zeros(size, dtype), np.add, np.add))

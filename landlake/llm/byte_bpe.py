@@ -20,19 +20,17 @@ import os
 import re
 import tempfile
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlake.llm.batches import WordTokenizer, text_bytes
+from landlake.llm.batches import most_frequent, text_bytes
 from landlake.llm.lexicon import Lexicon, build, save
-from landlake.session import ship_package
+from landlake.llm.merges import BulkTokenizer, byte_letters
+from landlake.session import new_run_dir, ship_package
 
 # Words compiled into the lexicon: the most frequent of the whole corpus.
 LEXICON_WORDS = 50_000
@@ -44,61 +42,29 @@ TEXTS_TOGETHER = 200
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _LONG_SPACE = re.compile(r"\s (?=\s|\Z)|\A (?=\s|\Z)")
 
-# Characters that every Unicode version puts in the same class, so that any library splits them alike.
-_PLAIN = re.compile("[\t\n\r -~\u00a1-\u0233\u0400-\u0481\u1ea0-\u1ef9]*")
 # The split pattern of byte-level tokenizers, for words joined by NUL characters.
 _SPLIT = (r"\x00|'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\x00]+"
           r"|\s+(?![^\s\x00])|\s+")
 
 
-def byte_letters() -> dict[int, str]:
-    """The printable letter that stands for each byte in the vocabulary file."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
-class ByteBpe(WordTokenizer):
+class ByteBpe(BulkTokenizer):
     """A byte-level BPE tokenizer file: its merges, and the bytes of every id.
 
-    Words of plain characters are merged many at a time, by the rank of the
-    token that a merge gives; the tokenizer library encodes all others.
     ``special`` says whether special tokens written in a text count as such.
     """
 
     def __init__(self, definition: str, special: bool = True):
-        super().__init__(definition)
-        self.tokenizer.encode_special_tokens = not special
         parsed = json.loads(definition)
         back = {letter: b for b, letter in byte_letters().items()}
         vocabulary = {bytes(back[c] for c in token): i for token, i in parsed["model"]["vocab"].items()}
-        self.bytes_of = {i: token for token, i in vocabulary.items()}
-        self.bytes_of |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
-        self.special = [t["content"] for t in parsed["added_tokens"]] if special else []
+        added = {t["id"]: t["content"] for t in parsed["added_tokens"]}
         merged = [m if isinstance(m, list) else m.split(" ") for m in parsed["model"]["merges"]]
-        tokens = dict.fromkeys([bytes([b]) for b in range(256)]
-                               + [bytes(back[c] for c in a + b) for a, b in merged])
-        self.merges = tiktoken.Encoding("merges", pat_str=_SPLIT, special_tokens={},
-                                        mergeable_ranks={token: rank for rank, token in enumerate(tokens)})
-        self.id_of_rank = np.array([vocabulary[token] for token in tokens], "<u4")
-
-    def encode(self, words: Iterable[str]) -> Iterator[bytes]:
-        words = iter(words)
-        while part := list(islice(words, 10_000)):
-            plain = [w.isascii() and w.isprintable() or _PLAIN.fullmatch(w) is not None for w in part]
-            for token in self.special:
-                if token in "\0".join(part):
-                    plain = [is_plain and token not in w for is_plain, w in zip(plain, part)]
-            others = super().encode(w for w, is_plain in zip(part, plain) if not is_plain)
-            merged = iter(self._merge([w for w, is_plain in zip(part, plain) if is_plain]))
-            for is_plain in plain:
-                yield next(merged if is_plain else others)
-
-    def _merge(self, words: list[str]) -> list[bytes]:
-        ranks = self.merges.encode_to_numpy("\0".join(words))
-        ids = self.id_of_rank[ranks].tobytes()
-        ends = [*(np.flatnonzero(ranks == 0) * 4).tolist(), len(ids)]      # rank 0 is the NUL between words
-        return [ids[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
+        tokens = [bytes([b]) for b in range(256)] + [bytes(back[c] for c in a + b) for a, b in merged]
+        super().__init__(definition, {token: vocabulary[token] for token in tokens}, _SPLIT,
+                         [*added.values()] if special else [])
+        self.tokenizer.encode_special_tokens = not special
+        self.bytes_of = {i: token for token, i in vocabulary.items()}
+        self.bytes_of |= {i: content.encode() for i, content in added.items()}
 
     def decode(self, ids) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -138,9 +104,10 @@ def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
 def compile_lexicon(documents: DataFrame, bpe: ByteBpe, text_column: str = "text",
                     size: int = LEXICON_WORDS) -> str:
     """Write the automaton of the ``size`` most frequent words; returns its file."""
-    frequent = (count_words(documents, text_column).where("n > 1")
-                .orderBy(F.desc("n"), "word").limit(size).select("word").collect())
-    words = [row.word for row in frequent]
+    folder = new_run_dir(documents.sparkSession, "word-counts")
+    count_words(documents, text_column).where("n > 1").write.parquet(folder)
+    frequent = most_frequent(documents.sparkSession.read.parquet(folder), size)
+    words = [row.word for row in frequent.select("word").collect()]
     parts = build({word.encode(): np.frombuffer(ids, "<u4") for word, ids in zip(words, bpe.encode(words))})
     handle, path = tempfile.mkstemp(prefix="lexicon-", suffix=".bin")
     os.close(handle)

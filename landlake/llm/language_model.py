@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlake.llm.batches import WordCache, text_bytes
+from landlake.llm.batches import WordCache, most_frequent, summed, text_bytes
 from landlake.session import new_run_dir, ship_package
 
 END = b"\n"                   # no word, since words hold no white space
@@ -144,8 +144,7 @@ def _train_classes(texts: DataFrame, model: ClassModel) -> ClassModel:
         weighted = np.concatenate((local.weights.ravel(), local.bias, [1])).astype(np.float32) * seen
         yield pa.RecordBatch.from_arrays([pa.array([weighted.tobytes()], pa.binary())], ["sums"])
 
-    sums = (texts.select("text").mapInArrow(updates, "sums binary")
-            .rdd.map(lambda row: np.frombuffer(row.sums, np.float32)).treeReduce(np.add))
+    sums = summed(texts.select("text").mapInArrow(updates, "sums binary"), model.weights.size + CLASSES + 1, np.float32)
     if sums[-1] > 0:
         mean = sums[:-1] / sums[-1]
         model = ClassModel(model.classes, mean[:-CLASSES].reshape(BUCKETS, CLASSES), mean[-CLASSES:])
@@ -181,7 +180,7 @@ def score_texts(documents: DataFrame, training: DataFrame, text_column: str = "t
     model = ClassModel({bytes(row.ending): i + 2 for i, row in enumerate(top)},
                        np.zeros((BUCKETS, CLASSES), np.float32), np.zeros(CLASSES, np.float32))
     model = _train_classes(learnt, model)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n").collect()
+    frequent = most_frequent(counts, FREQUENT_WORDS).select("word", "n").collect()
     shared = spark.sparkContext.broadcast((model, {bytes(r.word): np.log10(r.n + SMOOTHING) for r in frequent}))
 
     rows = documents.select(F.struct(*[c for c in documents.columns if c != text_column]).alias("row"),

@@ -21,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlake.llm.batches import text_bytes
+from landlake.llm.batches import summed, text_bytes
 from landlake.session import ship_package
 
 FEATURES = 256
@@ -114,9 +114,8 @@ def train(labelled: DataFrame, seed: int = 7) -> QualityModel:
             total += x.T @ np.column_stack((x, batch.column("label").to_numpy()))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
-    sums = (labelled.where("not calibrate").mapInArrow(equations, "sums binary")
-            .rdd.map(lambda row: np.frombuffer(row.sums)).treeReduce(np.add))
-    sums = sums.reshape(FEATURES + 1, FEATURES + 2)
+    sums = summed(labelled.where("not calibrate").mapInArrow(equations, "sums binary"),
+                  (FEATURES + 1) * (FEATURES + 2), float).reshape(FEATURES + 1, FEATURES + 2)
     rows = max(1.0, sums[-1, -2])
     model.weights = np.linalg.solve(sums[:, :-1] + RIDGE * rows * np.eye(FEATURES + 1) / FEATURES, sums[:, -1])
 

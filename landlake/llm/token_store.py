@@ -15,14 +15,17 @@ repeat an id follow each other; a null id comes first.
 
 from __future__ import annotations
 
+import json
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landlake.llm.batches import WordTokenizer, text_bytes
+from landlake.llm.batches import text_bytes
+from landlake.llm.merges import BulkTokenizer, byte_letters
 from landlake.session import ship_package
 
 SEGMENT_TOKENS = 2_000_000
@@ -89,6 +92,36 @@ class PackedIds:
         return out
 
 
+# The pieces of a lower-cased word, and a mark that is put behind each.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}\x00]+")
+_END = "\x01"
+
+
+class WordEndBpe(BulkTokenizer):
+    """A byte-level BPE tokenizer file for lower-case text, whose vocabulary marks the last byte of a word.
+
+    The mark is merged with the byte before it first, as it is part of that byte.
+    """
+
+    def __init__(self, definition: str):
+        parsed = json.loads(definition)
+        back, suffix = {letter: b for b, letter in byte_letters().items()}, parsed["model"]["end_of_word_suffix"]
+
+        def spelt(token: str) -> bytes:
+            body = token.removesuffix(suffix)
+            return bytes(back[c] for c in body) + _END.encode() * (body != token)
+
+        vocabulary = {spelt(token): i for token, i in parsed["model"]["vocab"].items()}
+        merged = [m if isinstance(m, list) else m.split(" ") for m in parsed["model"]["merges"]]
+        tokens = ([bytes([b]) for b in range(256)] + [bytes([b]) + _END.encode() for b in range(256)]
+                  + [spelt(a + b) for a, b in merged])
+        super().__init__(definition, {token: vocabulary[token] for token in tokens}, r"\x00|[^\x00\x01]+\x01",
+                         [t["content"] for t in parsed["added_tokens"]])
+
+    def prepare(self, joined: str) -> str:
+        return _PIECES.sub(r"\g<0>" + _END, joined.lower())
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that drops white space.
 
@@ -97,7 +130,7 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = WordTokenizer(definition)
+        self.tokenizer = WordEndBpe(definition)
         self.cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:

@@ -169,6 +169,7 @@ def test_quality_model_on_held_out_documents(spark, medium):
     right = [(r.score >= quality_model.KEEP_SCORE) == bool(r.label) for r in scored]
     assert sum(right) / len(right) >= 0.9
     assert all(0 <= r.score <= 1 for r in scored)
+    assert quality_model.train(rows.where("false").union(rows.withColumn("calibrate", F.lit(True)))).weights.any() == 0
     none = quality_model.train(rows.limit(0))
     assert quality_model.score_statistics(rows, none).agg(F.min("score"), F.max("score")).first() == (0.5, 0.5)
 
@@ -200,6 +201,12 @@ def test_likelihood_does_not_depend_on_other_texts(spark, documents):
         assert got[i] == pytest.approx(spread[i], rel=1e-6)
 
 
+def test_without_training_texts_all_words_are_equally_likely(documents):
+    for r in language_model.score_texts(documents, documents.limit(0)).collect():
+        assert (r.n_known, r.train_tokens) == (0, 0)
+        assert r.base_score == pytest.approx(0)
+
+
 def test_context_ends_at_the_start_of_a_text():
     texts = [np.array(t, np.uint64) << np.uint64(40) for t in ([5, 6, 7, 8], [9], [5, 6, 7, 8], [5, 6])]
     rows = language_model.ClassModel.features(texts)

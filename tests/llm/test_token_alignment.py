@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from landlake.llm import token_alignment
-from landlake.llm.byte_bpe import byte_letters
+from landlake.llm.merges import byte_letters
 
 TEXTS = [None, "", " ", "one", "two words", "two words", "Straße déjà—vu", "a  b   c \n d <|endoftext|> <s> <0x0A> e ",
          "a ▁ b", "日本 語 🙂🙂 x🙂y ½", "internationalisation " * 40 + "x" * 300 + " antidisestablishmentarianism" * 9,
