@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlake.jobs.tables import read_table
-from landlake.operators import crawl
+from landlake.operators import crawl, market
 from landlake.plans import crawl as crawl_plans
 from landlake.session import new_run_dir
 
@@ -111,6 +111,11 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.listing_price_history(read_table(spark, data_dir, "detail_responses"))
 
 
+def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and median prices of the listings fetched in each round, by district and size band, with subtotals."""
+    return market.market_report(read_table(spark, data_dir, "detail_responses"))
+
+
 def stale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored listings whose payload is unreadable or whose price later list pages contradict."""
     return crawl.stale_listings(crawl_history_replay(spark, data_dir), read_table(spark, data_dir, "page_responses"))

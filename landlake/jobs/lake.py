@@ -23,6 +23,7 @@ from landlake.sinks.versioned import VersionedTable
 from landlake.sources.index import read_index
 from landlake.sources.messages import read_message_table
 from landlake.streaming import ingest, ordered
+from landlake.streaming.changes import start_changes
 from landlake.streaming.quarantine import start_quarantine
 
 
@@ -186,6 +187,16 @@ def search_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_as_of(questions, spark.read.parquet(folder), ["file_path", "version", "chunk_id"], F.col("k"))
 
 
+def document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that add a document or change it, from a stream that is stopped midway and started again."""
+    run = new_run_dir(spark, "document-changes")
+    files = stage_topic_in_order(read_table(spark, data_dir, "messages"), f"{run}/topic")
+    parts = f"{run}/topic", f"{run}/changes", f"{run}/checkpoint"
+    ingest.run_then_stop(start_changes(spark, *parts, max_per_trigger=files), min_batches=1)
+    ingest.run_until_caught_up(start_changes(spark, *parts, available_now=True, max_per_trigger=files))
+    return spark.read.parquet(parts[1])
+
+
 def _run_in_order(spark: SparkSession, data_dir: str, folder: str, handler) -> None:
     """The topic through an ordered stream that is stopped after its first batch and started again."""
     files = stage_topic_in_order(read_table(spark, data_dir, "messages"), f"{folder}/topic")

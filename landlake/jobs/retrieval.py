@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landlake.jobs.files import scan_corpus_lenient
 from landlake.jobs.listings import listing_documents
 from landlake.jobs.tables import read_table
-from landlake.operators import answering, keywords, similarity
+from landlake.operators import answering, diversity, keywords, similarity
 from landlake.operators.chunking import chunk_documents as chunk_op
 from landlake.operators.embedding import embed_texts as embed_op
 from landlake.operators.embedding import hashing_encoder
@@ -108,6 +108,12 @@ def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
                               rag.search(questions.withColumn("k", depth), index, ENCODER))
 
 
+def diverse_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every question, its k most similar chunks that also differ from each other."""
+    index = read_index_op(spark, _built_index(spark, data_dir), ENCODER)
+    return diversity.diverse_search(embed_op(read_table(spark, data_dir, "questions"), ENCODER, text="question"), index)
+
+
 def build_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's hits rendered as numbered context blocks, in rank order."""
     hits, index = _hits(spark, data_dir, False)

@@ -19,14 +19,19 @@ from landlake.operators.ordering import global_running_sum
 STATE_COLUMNS = ["list_id", "known", "stored", "stored_round", "last_outcome", "outcome"]
 
 
-def _parsed(df: DataFrame, text: str = "body") -> DataFrame:
-    """Add ``_json``, the body parsed once behind a generator."""
+def parsed_bodies(df: DataFrame, text: str = "body") -> DataFrame:
+    """Add ``_json``, the body parsed once behind a generator.
+
+    Of members that repeat a name, the last one counts.  Spark has only a
+    session setting for that, which stays on, since the rows are parsed later.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.select("*", F.explode(F.array(parse_json(F.col(text)))).alias("_json"))
 
 
 def successful_pages(pages: DataFrame) -> DataFrame:
     """Distinct list-page responses with status 200 and a JSON object body."""
-    parsed = _parsed(pages.dropDuplicates(["fetch_id"]))
+    parsed = parsed_bodies(pages.dropDuplicates(["fetch_id"]))
     return parsed.where((F.col("status") == 200) & is_json_object(F.col("body"), F.col("_json")))
 
 
@@ -97,7 +102,7 @@ def classify_outcome(status, body, parsed):
 
 def classify_responses(details: DataFrame) -> DataFrame:
     """``fetch_id, round_id, list_id, outcome`` per distinct detail request."""
-    parsed = _parsed(details.dropDuplicates(["fetch_id"]))
+    parsed = parsed_bodies(details.dropDuplicates(["fetch_id"]))
     return parsed.select("fetch_id", "round_id", "list_id",
                          classify_outcome(F.col("status"), F.col("body"), F.col("_json"))
                          .alias("outcome"))
@@ -108,7 +113,7 @@ def latest_details(details: DataFrame, round_id: int) -> DataFrame:
     rows = details.where(F.col("round_id") == round_id)
     latest = rows.groupBy("list_id").agg(F.max_by(
         F.struct("status", "body"), F.struct("fetched_at", "fetch_id")).alias("r"))
-    parsed = _parsed(latest.select("list_id", F.col("r.status").alias("status"),
+    parsed = parsed_bodies(latest.select("list_id", F.col("r.status").alias("status"),
                                    F.col("r.body").alias("body")))
     return parsed.select("list_id", "body", classify_outcome(
         F.col("status"), F.col("body"), F.col("_json")).alias("outcome"))
@@ -131,7 +136,7 @@ def initial_state(known: DataFrame, stored: DataFrame) -> DataFrame:
 def load_crawl_state(known: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per id in either table: known, stored, payload, readable payload."""
     state = initial_state(known, stored)
-    parsed = _parsed(state, "payload")
+    parsed = parsed_bodies(state, "payload")
     return parsed.select(
         "list_id", F.col("known").alias("is_known"), F.col("stored").alias("is_stored"),
         "payload",
@@ -259,7 +264,7 @@ def listing_price_history(details: DataFrame) -> DataFrame:
     ok payload, and ``changed`` says whether the two differ.  The window is
     partitioned by listing, so each group holds one row per round.
     """
-    parsed = _parsed(details.where(F.col("status") == 200)).where(F.col("_json").isNotNull())
+    parsed = parsed_bodies(details.where(F.col("status") == 200)).where(F.col("_json").isNotNull())
     price = json_number(F.col("_json"), "$.ad.price")
     latest = (parsed.select("list_id", "round_id", "fetched_at", "fetch_id", price.alias("price"))
               .groupBy("list_id", "round_id")
@@ -279,7 +284,7 @@ def stale_listings(state: DataFrame, pages: DataFrame) -> DataFrame:
     without an ad is "unreadable"; a "price" differs from the one on the last
     list page, of a later round than the payload's, that shows the listing.
     """
-    stored = _parsed(state.where("stored_after").select("list_id", "stored_round", "payload"), "payload").select(
+    stored = parsed_bodies(state.where("stored_after").select("list_id", "stored_round", "payload"), "payload").select(
         "list_id", "stored_round", json_number(F.col("_json"), "$.ad.price").alias("stored_price"),
         F.coalesce(variant_type(F.try_variant_get("_json", "$.ad", "variant")).startswith("OBJECT"),
                    F.lit(False)).alias("readable"))
