@@ -64,6 +64,13 @@ def page_ids(pages: DataFrame, round_id: int | None = None) -> DataFrame:
     return ids.select("list_id").distinct()
 
 
+def listed_ids(pages: DataFrame, round_id: int) -> DataFrame:
+    """``page, list_id`` of every id on a successful page of a round, and a row without an id for each such page."""
+    visited = pages.where(F.col("round_id") == round_id)
+    return extract_listing_ids(visited).select("page", "list_id").unionByName(
+        successful_pages(visited).select("page", F.lit(None).cast("string").alias("list_id"))).distinct()
+
+
 def accumulate_ids(known: DataFrame, pages: DataFrame) -> DataFrame:
     """Every saved or shown id with the round it first appeared (0 = saved)."""
     saved = known.select("list_id", F.lit(0).alias("round_id"))
@@ -79,9 +86,12 @@ def discovery_by_page(known: DataFrame, pages: DataFrame, round_id: int) -> Data
     already known.  The running total is a window over the round's pages,
     one row per page.
     """
-    round_pages = pages.where(F.col("round_id") == round_id)
-    visited = successful_pages(round_pages).select("page").distinct()
-    shown = extract_listing_ids(round_pages).select("page", "list_id")
+    return discovery_of_listed(known, listed_ids(pages, round_id))
+
+
+def discovery_of_listed(known: DataFrame, listed: DataFrame) -> DataFrame:
+    """``discovery_by_page`` from the ids that the round's pages list (see ``listed_ids``)."""
+    visited, shown = listed.select("page").distinct(), listed.where("list_id is not null")
     known_ids = known.select("list_id").distinct()
     fresh = (shown.join(known_ids, "list_id", "left_anti")
              .groupBy("list_id").agg(F.min("page").alias("page")))
@@ -209,9 +219,13 @@ def crawl_frontier(known: DataFrame, stored: DataFrame, pages: DataFrame,
 def crawl_progress(known: DataFrame, stored: DataFrame, pages: DataFrame,
                    round_id: int = 1) -> DataFrame:
     """``known, stored, pending`` counts of a round, from one pass per input."""
+    return progress_counts(known, stored, page_ids(pages, round_id))
+
+
+def progress_counts(known: DataFrame, stored: DataFrame, shown: DataFrame) -> DataFrame:
+    """``crawl_progress`` from the ids ``shown`` in the round."""
     ids = (known.select("list_id", F.lit(1).alias("k"), F.lit(0).alias("s"))
-           .unionByName(page_ids(pages, round_id).select("list_id", F.lit(1).alias("k"),
-                                                         F.lit(0).alias("s")))
+           .unionByName(shown.select("list_id", F.lit(1).alias("k"), F.lit(0).alias("s")))
            .unionByName(stored.select("list_id", F.lit(0).alias("k"), F.lit(1).alias("s"))))
     per_id = ids.groupBy("list_id").agg(F.max("k").alias("k"), F.max("s").alias("s"))
     return per_id.agg(

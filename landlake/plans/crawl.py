@@ -19,6 +19,9 @@ _PAGE_LOG = T.StructType([T.StructField("page", T.IntegerType())] + _RESPONSE_FI
 _DETAIL_LOG = T.StructType([T.StructField("list_id", T.StringType())] + _RESPONSE_FIELDS)
 
 
+# A round's responses to its open ids, in folders by wave.
+_ASKED = ("list_id string, round_id int, status int, body string, fetched_at timestamp, fetch_id bigint, wave bigint")
+
 # Commits within a round; each covers an equal share of its ids.
 WAVES = 4
 
@@ -27,13 +30,14 @@ def run_round(store: CrawlStore, known: DataFrame, stored: DataFrame, pages: Dat
               details: DataFrame, round_id: int, waves: int = WAVES, with_reports: bool = True) -> None:
     """Run one round from the last committed state, or from the saved tables.
 
-    The ids to fetch are found once and dealt to waves by hash.  Every wave
-    commits its outcomes and payloads, so a stopped round resumes with the
-    first wave that is missing, and a committed round is left as it is.
+    The round's pages are parsed once.  The ids to fetch are found once and
+    dealt to waves by hash, and so are their responses.  Every wave commits its
+    outcomes and payloads, so a stopped round resumes with the first wave that
+    is missing, and a committed round is left as it is.
     """
     if store.last_round() >= round_id:
         return
-    state, shown, log = store.state(), crawl.page_ids(pages, round_id), store.round_log(round_id)
+    state, log, spark = store.state(), store.round_log(round_id), store.spark
     first = state is None
     if first:
         state = crawl.initial_state(known, stored)
@@ -45,23 +49,29 @@ def run_round(store: CrawlStore, known: DataFrame, stored: DataFrame, pages: Dat
             parts.append(log.new_data_path())
             (stored.groupBy("list_id").agg(F.max("payload").alias("payload"))
              .select("list_id", F.lit("stored_before").alias("outcome"), "payload").write.parquet(parts[0]))
-        ids = crawl.open_ids(state, shown).withColumn("wave", F.pmod(F.xxhash64("list_id"), F.lit(waves)))
-        progress = log.commit(ids, {"waves": waves, "done": 0, "parts": parts})
-    ids, done = log.read(progress), progress["properties"]
+        listed_path, asked_path = log.new_data_path(), log.new_data_path()
+        crawl.listed_ids(pages, round_id).write.parquet(listed_path)
+        ids = crawl.open_ids(state, _shown(spark.read.parquet(listed_path)))
+        wave = F.pmod(F.xxhash64("list_id"), F.lit(waves)).alias("wave")
+        (details.where(F.col("round_id") == round_id).join(ids, "list_id", "left_semi")
+         .select("list_id", "round_id", "status", "body", "fetched_at", "fetch_id", wave)
+         .write.partitionBy("wave").parquet(asked_path))
+        progress = log.commit_path(listed_path, {"waves": waves, "done": 0, "parts": parts, "asked": asked_path})
+    listed, done = log.read(progress), progress["properties"]
+    asked = spark.read.schema(_ASKED).parquet(done["asked"])
     for wave in range(done["done"], done["waves"]):
-        asked = details.join(ids.where(F.col("wave") == wave).select("list_id"), "list_id", "left_semi")
         path = log.new_data_path()
-        crawl.latest_details(asked, round_id).select(
+        crawl.latest_details(asked.where(F.col("wave") == wave), round_id).select(
             "list_id", "outcome", F.when(F.col("outcome") == "ok", F.col("body")).alias("payload")
         ).write.parquet(path)
         done = done | {"done": wave + 1, "parts": [*done["parts"], path]}
-        log.commit_path(progress["data_path"], done)
+        log.commit_path(progress["data_path"], done, progress["rows"])
 
     no_text = F.lit(None).cast("string")
     outcomes = (store.read_parts(done["parts"]).where(F.col("outcome") != "stored_before")
                 .select("list_id", "outcome", no_text.alias("body")))
-    step = crawl.apply_outcomes(state.withColumn("payload", no_text), shown, outcomes, round_id)
-    reports = _round_reports(state, pages, round_id) if with_reports else None
+    step = crawl.apply_outcomes(state.withColumn("payload", no_text), _shown(listed), outcomes, round_id)
+    reports = _round_reports(state, listed) if with_reports else None
     store.commit_round(step, round_id, done["parts"], reports)
 
 
@@ -74,12 +84,16 @@ def commit_crawl_round(spark: SparkSession, store_root: str, known: DataFrame,
     return store
 
 
-def _round_reports(state: DataFrame, pages: DataFrame, round_id: int) -> dict:
+def _shown(listed: DataFrame) -> DataFrame:
+    return listed.where("list_id is not null").select("list_id").distinct()
+
+
+def _round_reports(state: DataFrame, listed: DataFrame) -> dict:
     """Per-page discovery and progress counts of a round, from its start state."""
     known_ids = state.where(F.col("known")).select("list_id")
     stored_ids = state.where(F.col("stored")).select("list_id")
-    return {"discovery": crawl.discovery_by_page(known_ids, pages, round_id),
-            "progress": crawl.crawl_progress(known_ids, stored_ids, pages, round_id)}
+    return {"discovery": crawl.discovery_of_listed(known_ids, listed),
+            "progress": crawl.progress_counts(known_ids, stored_ids, _shown(listed))}
 
 
 def replay_history(spark: SparkSession, store_root: str, known: DataFrame,

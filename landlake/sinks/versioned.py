@@ -83,11 +83,11 @@ class VersionedTable:
             return current
         return self.commit_path(data_path, {"digest": digest})
 
-    def commit_path(self, data_path: str, properties: dict | None = None) -> dict:
-        """Publish an already written, complete folder as the next version."""
+    def commit_path(self, data_path: str, properties: dict | None = None, rows: int | None = None) -> dict:
+        """Publish an already written, complete folder as the next version; its ``rows`` are counted if not given."""
         current = self.current()
         version = 1 if current is None else int(current["version"]) + 1
-        rows = self.spark.read.parquet(data_path).count()
+        rows = self.spark.read.parquet(data_path).count() if rows is None else rows
         manifest = {"data_path": data_path, "rows": rows,
                     "created_at": dt.datetime.now(dt.timezone.utc).isoformat(),
                     "properties": json.dumps(properties or {}, sort_keys=True)}
