@@ -63,31 +63,34 @@ def _repeated_words(hashes: Column, windows: Column) -> Column:
     ``hashes`` has a 64-bit hash per word and ``windows`` one per window.  Texts
     without a repeated window stop at the distinct count.  In the others the
     windows are sorted as longs (hash above, position below), so equal ones
-    become neighbours, which count as equal only if their word hashes are.
+    become neighbours, which count as equal only if their word hashes are.  A
+    text with more windows than such positions can name sorts pairs instead.
     """
     low = (1 << POSITION_BITS) - 1
 
-    def same(a: Column, b: Column) -> Column:
-        i, j = a.bitwiseAND(F.lit(low)).cast("int"), b.bitwiseAND(F.lit(low)).cast("int")
-        equal = a.bitwiseXOR(b).between(0, low)
-        for k in range(3):
-            equal = equal & (F.get(hashes, i + k) == F.get(hashes, j + k))
-        return equal
+    def counted(ordered: Column, position, close) -> Column:
+        def same(a: Column, b: Column) -> Column:
+            i, j = position(a).cast("int"), position(b).cast("int")
+            equal = close(a, b)
+            for k in range(3):
+                equal = equal & (F.get(hashes, i + k) == F.get(hashes, j + k))
+            return F.coalesce(equal, F.lit(False))
 
-    def in_run(ordered: Column) -> Column:
-        return F.filter(ordered, lambda v, k: F.coalesce(same(v, F.get(ordered, k + 1)), F.lit(False))
-                        | F.coalesce(same(v, F.get(ordered, k - 1)), F.lit(False)))
-
-    def counted(ordered: Column) -> Column:
-        at = F.flatten(F.transform(in_run(ordered), lambda v: F.array(
-            v.bitwiseAND(low), v.bitwiseAND(low) + 1, v.bitwiseAND(low) + 2)))
+        in_run = F.filter(ordered, lambda v, k: same(v, F.get(ordered, k + 1)) | same(v, F.get(ordered, k - 1)))
+        at = F.flatten(F.transform(in_run, lambda v: F.array(position(v), position(v) + 1, position(v) + 2)))
         return F.size(F.array_distinct(at))
 
+    def bound(ordered: Column, position, close) -> Column:
+        """transform over a one-element array binds the sorted windows to a name."""
+        return F.element_at(F.transform(F.array(F.sort_array(ordered)), lambda o: counted(o, position, close)), 1)
+
     packed = F.transform(windows, lambda window, i: window.bitwiseAND(F.lit(-1 << POSITION_BITS))
                          .bitwiseOR(i.cast("long")))
-    # transform over a one-element array binds the sorted windows to a name
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(
-        F.element_at(F.transform(F.array(F.sort_array(packed)), counted), 1))
+    pairs = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("at")))
+    return (F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0))
+            .when(F.size(windows) <= low + 1, bound(packed, lambda v: v.bitwiseAND(F.lit(low)),
+                                                    lambda a, b: a.bitwiseXOR(b).between(0, low)))
+            .otherwise(bound(pairs, lambda v: v["at"], lambda a, b: a["window"] == b["window"])))
 
 
 def measure(documents: DataFrame, text_column: str = "text") -> DataFrame:

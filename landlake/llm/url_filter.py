@@ -15,10 +15,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landlake.session import ensure_checkpoint_dir
+
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.9
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_QUERY = r"(?s)^.*?://[^?#]*\?([^#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -40,12 +43,19 @@ def fitting_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
     return found
 
 
-def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct tokens: words of the host, its top level, and the first part of the path."""
+def query_of(url: Column) -> Column:
+    return F.regexp_extract(F.coalesce(url, F.lit("")), _QUERY, 1)
+
+
+def url_tokens(host: Column, path: Column, query: Column) -> Column:
+    """Distinct tokens: words of the host, its top level, each part of the path with its place, names in the query."""
     words = F.transform(F.split(host, r"[.\-]"), lambda word: F.concat(F.lit("host:"), word))
     top = F.concat(F.lit("top:"), F.substring_index(host, ".", -1))
-    first = F.concat(F.lit("path:"), F.get(F.split(path, "/"), F.lit(1)))
-    return F.array_sort(F.array_distinct(F.array_compact(F.concat(words, F.array(top, first)))))
+    parts = F.transform(F.filter(F.split(path, "/"), lambda part, i: i > 0),
+                        lambda part, i: F.concat(F.lit("path"), (i + 1).cast("string"), F.lit(":"), part))
+    names = F.transform(F.filter(F.split(query, "&"), lambda pair: pair != ""),
+                        lambda pair: F.concat(F.lit("query:"), F.substring_index(pair, "=", 1)))
+    return F.array_sort(F.array_distinct(F.concat(words, F.array(top), parts, names)))
 
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
@@ -64,16 +74,20 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
 def judge_urls(pages: DataFrame, rules: dict[str, str], url_column: str = "url") -> DataFrame:
     """``row`` (the input row), ``host``, ``path``, ``rule`` and ``verdict`` of every page."""
     host, path = host_of(F.col(url_column)), path_of(F.col(url_column))
-    split = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
+    split = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"),
+                         query_of(F.col(url_column)).alias("query"))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     judged = (split.withColumn("rule", fitting_rule(rules, F.col("host"), F.col("path")))
               .withColumn("listed", F.element_at(verdicts, F.col("rule")))
-              .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
+              .withColumn("tokens", url_tokens(F.col("host"), F.col("path"), F.col("query"))))
     listed = judged.where("rule is not null").select("tokens", F.col("listed").alias("verdict"))
     if listed.isEmpty():
         return judged.select("row", "host", "path", "rule", F.lit(ALLOW).alias("verdict"))
-    mined = mine_rules(listed).withColumn("mined_id", F.monotonically_increasing_id())
-    mined = mined.checkpoint() if pages.sparkSession.sparkContext.getCheckpointDir() else mined
+    ensure_checkpoint_dir(pages.sparkSession)
+    mined = mine_rules(listed).withColumn("mined_id", F.monotonically_increasing_id()).checkpoint()
+    # Tokens of rules are frequent, so they are few, whatever the number of pages.
+    used = [r.token for r in mined.select(F.explode("tokens").alias("token")).distinct().collect()]
+    judged = judged.withColumn("tokens", F.array_intersect("tokens", F.lit(used) if used else F.array().cast("array<string>")))
 
     # Each combination of tokens is judged once, however many pages share it.
     open_sets = judged.where("rule is null").select("tokens").distinct()
@@ -83,6 +97,6 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url_column: str = "url")
               .groupBy("tokens", "mined_id", "verdict", "confidence", "support", "needs").count()
               .where("count = needs"))
     best = fitted.groupBy("tokens").agg(F.max_by(
-        "verdict", F.struct("confidence", "needs", "support", "verdict")).alias("mined"))
+        "verdict", F.struct("confidence", "needs", "support", "verdict")).alias("mined")).checkpoint()
     return judged.join(best, "tokens", "left").select(
         "row", "host", "path", "rule", F.coalesce("listed", "mined", F.lit(ALLOW)).alias("verdict"))

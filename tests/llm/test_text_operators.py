@@ -48,6 +48,15 @@ def test_quality_measures(documents):
         assert r.kept <= (not r.base_failed)
 
 
+def test_repeated_words_beyond_packed_positions(spark, monkeypatch):
+    texts = [" ".join(WORDS[:300] + ["again"] + WORDS[290:300]), " ".join(["a b c d"] * 90), LONG]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = {r.row.doc_id: r.n_repeat_words for r in quality_rules.judge_quality(df).collect()}
+    monkeypatch.setattr(quality_rules, "POSITION_BITS", 8)
+    assert {r.row.doc_id: r.n_repeat_words for r in quality_rules.judge_quality(df).collect()} == whole
+    assert whole == {0: 20, 1: 360, 2: 0}
+
+
 def test_quality_filter_keeps_rows_unchanged(documents):
     kept = quality_rules.keep_good_documents(documents)
     assert kept.columns == documents.columns

@@ -30,6 +30,16 @@ def test_a_token_of_most_urls_keeps_its_rules(spark):
     assert got[100] == (None, "block")
 
 
+def test_rules_from_deeper_paths_and_queries(spark):
+    """The only thing that tells these made-up URLs apart is a later part of the path, or a name in the query."""
+    urls = [f"http://s{i}.net/es/{'promo' if i % 2 else 'shop'}/{i}?ref={i}" for i in range(60)]
+    urls += [f"http://s{i}.com/a{i}/home/?id={i}" for i in range(40)]
+    asked = ["http://new.org/zz/promo/1", "http://new.org/zz/home/1", "http://new.org/?x=1&ref", "http://new.org/promo"]
+    df = spark.createDataFrame(list(enumerate(urls + asked)), "page_id long, url string")
+    got = {r.row.page_id: r.verdict for r in judge_urls(df, RULES).collect()}
+    assert [got[100 + i] for i in range(4)] == ["block", "allow", "block", "allow"]
+
+
 def test_snapshots_and_copies_of_conversations_go(spark):
     full = ["hi", "hello", "bye", "ciao"]
     rows = [(1, t, "user", full[t]) for t in range(2)] + [(2, t, "user", full[t]) for t in range(4)]
