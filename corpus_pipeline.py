@@ -1,7 +1,13 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes the documents that the one before kept, as a table on shared
-storage, so a failed run repeats only the stage it was in.
+storage.  A run that is given the folder of a failed one repeats only the stage
+that failed and those behind it.
+
+Defined cases are those of the stages: texts that are null, empty or too short
+go in the first one; an empty table stays empty; of rows that repeat an id, each
+is judged by its own text; columns besides ``doc_id`` and ``text`` are kept as
+they are until the last stage.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from landlake.jobs.tables import read_table
 from landlake.llm import byte_bpe, decontamination, near_duplicates, quality_model, quality_rules
 from landlake.llm.jobs import labelled_statistics, tokenizer_path
 from landlake.session import new_run_dir
+from landlake.sinks.versioned import VersionedTable
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,11 +61,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of ``data_dir``; the encoded corpus."""
-    folder = new_run_dir(spark, "corpus")
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the documents of ``data_dir``; the encoded corpus.
+
+    Stages that are complete in ``folder``, a new one by default, are not run again.
+    """
+    folder = folder or new_run_dir(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        stored = VersionedTable(spark, f"{folder}/{number}")
+        if stored.current() is None:
+            stored.commit(stage(spark, docs, data_dir))
+        docs = stored.read()
     return docs
