@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from landlake.llm import (byte_bpe, decontamination, language_model, lexicon, near_duplicates, quality_model,
-                          quality_rules, token_store)
+                          quality_rules, shingles, token_store)
 
 WORDS = [f"w{i}" for i in range(400)]
 LONG = " ".join(WORDS)
@@ -80,6 +80,17 @@ def _components(texts):
     return {i: (len(sets[i]), part[i], len(links[i] - {i})) for i in sets}
 
 
+def test_shingles_of_texts_hashed_in_pieces(monkeypatch):
+    texts = [(text or "").encode() for text in TEXTS] + [b"x" * 500 + b" end", b"A b", b"a\x0bB ", b"a b c d e a b c d e a"]
+    whole = [found.tolist() for found in shingles.shingle_sets(texts)]
+    monkeypatch.setattr(shingles, "HASHED_BYTES", 100)
+    assert [found.tolist() for found in shingles.shingle_sets(texts)] == whole
+    windows = [{tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+               for words in (text.lower().split() for text in texts)]
+    assert [len(found) for found in whole] == [len(found) for found in windows]
+    assert len({s for found in whole for s in found}) == len(set().union(*windows))
+
+
 def test_near_duplicates_match_all_pairs(spark, documents):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_duplicates.near_duplicates(documents).collect()}
     assert got == _components(TEXTS)
