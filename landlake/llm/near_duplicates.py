@@ -8,9 +8,9 @@ shingles is at least 0.8.  The join is a grouped prefix join:
 2. Equal sets collapse into one class, and classes with equal prefix and size
    into one group.  Only groups that share a prefix shingle are compared, and
    length and position rule out most of those.
-3. Group pairs are expanded to their classes.  A 1,024-bit map of each set gives
-   a least number of differing shingles, which rules out nearly all classes
-   that aren't similar without reading their sets.
+3. Group pairs are expanded to their classes.  A bit map of each set, with a bit or
+   two per shingle, gives a least number of differing shingles.  That rules out
+   nearly all classes that aren't similar without reading their sets.
 4. What is left connects classes into small parts.  Each set goes once to the
    task that has its part, where all links are found as matrix products, block
    by block, so that no pair becomes a row.
@@ -28,8 +28,6 @@ without an id are grouped and counted like all others.
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -48,11 +46,11 @@ FREQUENT_SHINGLES = 100_000
 COUNTED_TOGETHER = 4_000_000
 # Most classes that are broadcast to pick out their texts; beyond it, they are joined.
 BROADCAST_CLASSES = 500_000
-# Longs in the bit map of a set.
-MAP_LONGS = 16
+# Fewest bits in the map of a set.
+MAP_BITS = 1024
 # Classes and shingles of a part in one block, and shingles compared at a time, when links are found.
 BLOCK_CLASSES = 512
-BLOCK_SET_SHINGLES = 4_000_000
+BLOCK_SET_SHINGLES = 2_000_000
 BLOCK_SHINGLES = 4096
 
 
@@ -110,8 +108,12 @@ def _prefix(shingles: np.ndarray, known: np.ndarray, rank: np.ndarray) -> np.nda
 
 
 def _bit_map(shingles: np.ndarray) -> np.ndarray:
-    """One bit per remainder of shingles: whether an odd number of them has it."""
-    bits = np.bincount(shingles & (64 * MAP_LONGS - 1), minlength=64 * MAP_LONGS) & 1
+    """One bit per remainder of shingles: whether an odd number of them has it.
+
+    The number of bits is a power of two and at least that of the shingles.
+    """
+    size = max(MAP_BITS, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else MAP_BITS
+    bits = np.bincount(shingles & (size - 1), minlength=size) & 1
     return np.packbits(bits.astype(bool)).view(np.int64)
 
 
@@ -146,15 +148,25 @@ def _may_be_similar(n_a: Column, at_a: Column, n_b: Column, at_b: Column) -> Col
     return most * (100 + SIMILARITY_PERCENT) >= (n_a + n_b) * SIMILARITY_PERCENT
 
 
+def _folded(bits: Column, other: Column) -> Column:
+    """A bit map, brought to the size of the ``other`` one if it is twice as large."""
+    size = F.size(other)
+    return F.when(F.size(bits) == 2 * size, F.zip_with(
+        F.slice(bits, 1, size), F.slice(bits, size + 1, size), lambda a, b: a.bitwiseXOR(b))).otherwise(bits)
+
+
 def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The class pairs ``(a, b)`` whose bit maps allow them to be similar enough.
 
     Sets differ in at least as many shingles as their maps in bits, so no
-    similar pair is lost.
+    similar pair is lost.  Sets whose maps still have different sizes when
+    folded once are too different in size; their number of bits is null.
     """
     side = [classes.select(F.col("class_id").alias(name), F.struct("n", "bits").alias(f"of_{name}")) for name in "ab"]
-    differing = reduce(add, (F.bit_count(F.col("of_a.bits")[i].bitwiseXOR(F.col("of_b.bits")[i]))
-                             for i in range(MAP_LONGS)))
+    of_a, of_b = F.col("of_a.bits"), F.col("of_b.bits")
+    differing = F.aggregate(
+        F.zip_with(_folded(of_a, of_b), _folded(of_b, of_a), lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+        F.lit(0), lambda total, bits: total + bits)
     both = F.col("of_a.n") + F.col("of_b.n")
     return (pairs.join(side[0], "a").join(side[1], "b")
             .where(differing * (100 + SIMILARITY_PERCENT) <= both * (100 - SIMILARITY_PERCENT)).select("a", "b"))

@@ -105,6 +105,9 @@ def test_near_copies_of_growing_distance(spark, monkeypatch):
         for at in random.choice(120, random.integers(0, 7), replace=False):
             words[at] = f"new{random.integers(1_000_000)}"
         texts.append(" ".join(words))
+    long = [f"long{i}" for i in range(1200)]
+    texts += [" ".join(long[:end]) for end in (1024, 1028, 1029, 1100, 1200, 900, 820)]
+    texts.append(" ".join(long[:600] + WORDS))
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_duplicates.near_duplicates(df).collect()}
     assert got == _components(texts)
