@@ -231,7 +231,8 @@ def test_without_training_texts_all_words_are_equally_likely(documents):
 
 
 def test_context_ends_at_the_start_of_a_text():
-    texts = [np.array(t, np.uint64) << np.uint64(40) for t in ([5, 6, 7, 8], [9], [5, 6, 7, 8], [5, 6])]
-    rows = language_model.ClassModel.features(texts)
-    alone = [language_model.ClassModel.features([t]) for t in texts]
-    assert (rows == np.concatenate(alone, 1)).all()
+    texts = [[5, 6, 7, 8], [9], [5, 6, 7, 8], [5, 6]]
+    starts = np.cumsum([0, *map(len, texts[:-1])])
+    found = language_model.BranchModel.contexts(np.concatenate(texts), starts)
+    alone = [language_model.BranchModel.contexts(np.array(t), np.array([0])) for t in texts]
+    assert (found == np.concatenate(alone, 1)).all()
