@@ -11,6 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Slices in which arrays of all tasks are added up.
+SUMMED_SLICES = 16
+
 
 def text_bytes(column: pa.Array) -> Iterator[bytes]:
     """UTF-8 bytes of every text, one at a time; a null text is empty."""
@@ -55,6 +58,11 @@ def most_frequent(counts: DataFrame, size: int) -> DataFrame:
 
 
 def summed(arrays: DataFrame, size: int, dtype: type) -> np.ndarray:
-    """The sum of the arrays in a column of bytes, added up in a tree of tasks; zeros if there are none."""
-    return (arrays.rdd.map(lambda row: np.frombuffer(row[0], dtype))
-            .treeAggregate(np.zeros(size, dtype), np.add, np.add))
+    """The sum of the arrays in a column of bytes; zeros if there are none.
+
+    Tasks add up one slice of all arrays each, so that the driver gets a single
+    array, however many there are.
+    """
+    slices = (arrays.rdd.flatMap(lambda row: enumerate(np.array_split(np.frombuffer(row[0], dtype), SUMMED_SLICES)))
+              .reduceByKey(np.add, SUMMED_SLICES).collect())
+    return np.concatenate([part for _, part in sorted(slices, key=lambda s: s[0])]) if slices else np.zeros(size, dtype)
