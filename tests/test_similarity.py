@@ -1,10 +1,13 @@
 import hashlib
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from landlake.jobs import retrieval as jobs
+from landlake.operators import similarity
 from landlake.operators.similarity import SearchFilter, cosine_top_k, top_k_search
 
 
@@ -108,3 +111,22 @@ def test_knn_and_top_k_on_tables(spark, medium):
     top = [tuple(r) for r in jobs.top_k_search(spark, medium).collect()]
     ranked = sorted((-cosine(vecs[0], vecs[b]), b) for b in ids)[:5]
     assert top == [(i, b, -s) for i, (s, b) in enumerate(ranked, 1)]
+
+
+def test_only_possible_hits_are_scored_in_double(monkeypatch):
+    rng, scored = np.random.default_rng(5), []
+    vectors = rng.poisson(0.2, (4000, 64)).astype(np.float32)
+    vectors[::7] = vectors[3]                                          # many equal vectors, so many ties
+    vectors[11] = 0
+    queries = pd.DataFrame({"query_id": range(60), "_qvec": list(vectors[:60]), "_k": 5})
+    candidates = pd.DataFrame({"chunk_id": rng.permutation(4000), "_cvec": list(vectors)})
+    score_pairs = similarity._score_pairs
+    monkeypatch.setattr(similarity, "_score_pairs", lambda *a: scored.append(len(a[1])) or score_pairs(*a))
+    hits = similarity._cell_top_k(queries, candidates, "query_id", ["chunk_id"], False, False,
+                                  ["query_id", "chunk_id", "score", "_k"])
+    unit = vectors.astype(float) / np.maximum(np.linalg.norm(vectors.astype(float), axis=1), 1e-300)[:, None]
+    exact = np.round(unit[:60] @ unit.T, 6)
+    expected = [(i, candidates.chunk_id[j]) for i in range(60)
+                for j in np.lexsort((candidates.chunk_id, -exact[i]))[:5]]
+    assert list(zip(hits.query_id, hits.chunk_id)) == expected
+    assert sum(scored) < 60 * 4000 / 4
