@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from landlake.jobs import retrieval as jobs
 from landlake.operators import similarity
+from landlake.operators.embedding import hashing_encoder
 from landlake.operators.similarity import SearchFilter, cosine_top_k, top_k_search
 
 
@@ -130,3 +131,26 @@ def test_only_possible_hits_are_scored_in_double(monkeypatch):
                 for j in np.lexsort((candidates.chunk_id, -exact[i]))[:5]]
     assert list(zip(hits.query_id, hits.chunk_id)) == expected
     assert sum(scored) < 60 * 4000 / 4
+
+
+def test_a_query_that_wants_many_hits_costs_others_nothing(monkeypatch):
+    rng, scored = np.random.default_rng(6), []
+    vectors = rng.normal(size=(4000, 32)).astype(np.float32)
+    vectors[:60, ::2] = 0                                              # the queries use half of the dimensions
+    wanted = [200] + [1] * 59
+    queries = pd.DataFrame({"query_id": range(60), "_qvec": list(vectors[:60]), "_k": wanted})
+    candidates = pd.DataFrame({"chunk_id": range(4000), "_cvec": list(vectors)})
+    score_pairs = similarity._score_pairs
+    monkeypatch.setattr(similarity, "_score_pairs", lambda *a: scored.append(len(a[1])) or score_pairs(*a))
+    hits = similarity._cell_top_k(queries, candidates, "query_id", ["chunk_id"], False, False,
+                                  ["query_id", "chunk_id", "score", "_k"])
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    exact = np.round(unit[:60] @ unit.T, 6)
+    expected = [(i, j) for i, k in enumerate(wanted) for j in np.lexsort((range(4000), -exact[i]))[:k]]
+    assert list(zip(hits.query_id, hits.chunk_id)) == expected
+    assert sum(scored) < 2 * sum(wanted)
+
+
+def test_hashing_encoder_counts_the_tokens_of_every_text():
+    texts = [" ".join(f"Phố{i % j}" for j in range(1, i % 9)) for i in range(2500)] + ["", None]
+    assert hashing_encoder(256).model()(texts).tolist() == [_encode(text or "") for text in texts]
