@@ -34,4 +34,7 @@ def parse_document(value: Column) -> Column:
     # As the first of two array elements; text behind the value breaks or lengthens the array.
     pair = F.from_json(F.concat(F.lit("["), decode_replacing(value), F.lit(',{"domain":"end"}]')),
                        T.ArrayType(DOCUMENT_SCHEMA))
-    return F.when((F.size(pair) == 2) & (F.get(pair, F.lit(1))["domain"] == "end"), F.get(pair, F.lit(0)))
+    # The lambda's argument is computed once; a repeated expression would be parsed again each time.
+    documents = F.transform(F.array(pair), lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, F.lit(1))["domain"] == "end"), F.get(found, F.lit(0))))
+    return F.get(documents, F.lit(0))

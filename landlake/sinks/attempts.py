@@ -51,7 +51,9 @@ class AttemptTable:
             writer.parquet(folder)
         commit = {"committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
                   "stream": stream, "batch_id": int(batch_id), "attempt": attempt}
-        (self.spark.createDataFrame([commit], COMMIT_SCHEMA).coalesce(1)
+        # A row of literals needs no Python worker, which would cost each small batch some tenths of a second.
+        (self.spark.range(0, 1, 1, 1).select(*[F.lit(commit[f.name]).cast(f.dataType).alias(f.name)
+                                               for f in COMMIT_SCHEMA.fields])
          .write.mode("errorifexists")
          .json(f"{self.root}/_commits/{stream}-{batch_id}-{attempt}"))
         return attempt

@@ -40,6 +40,13 @@ def test_decode_edge_cases(spark):
     assert kept == [0, 1, 7]
 
 
+def test_a_message_is_parsed_once(spark):
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        documents.valid_documents(documents.decode_messages(_messages(spark, VALUES))).explain()
+    assert plan.getvalue().count("from_json(") == 1
+
+
 def _python_decode(value):
     if value is None:
         return None
