@@ -1,5 +1,6 @@
 import hashlib
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -151,6 +152,21 @@ def test_a_query_that_wants_many_hits_costs_others_nothing(monkeypatch):
     assert sum(scored) < 2 * sum(wanted)
 
 
+def test_a_cell_holds_few_vectors_in_double():
+    vectors = np.random.default_rng(7).normal(size=(32768, 64)).astype(np.float32)
+    queries = pd.DataFrame({"query_id": [0, 1], "_qvec": list(vectors[:2]), "_k": 3})
+    candidates = pd.DataFrame({"chunk_id": range(len(vectors)), "_cvec": list(vectors)})
+    tracemalloc.start()
+    try:
+        hits = similarity._cell_top_k(queries, candidates, "query_id", ["chunk_id"], False, False,
+                                      ["query_id", "chunk_id", "score", "_k"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert hits.chunk_id[::3].tolist() == [0, 1]
+    assert peak < 4.5 * vectors.nbytes
+
+
 def test_hashing_encoder_counts_the_tokens_of_every_text():
     texts = [" ".join(f"Phố{i % j}" for j in range(1, i % 9)) for i in range(2500)] + ["", None]
     assert hashing_encoder(256).model()(texts).tolist() == [_encode(text or "") for text in texts]
