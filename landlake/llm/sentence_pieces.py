@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -41,3 +41,9 @@ class PieceBpe:
         while part := list(islice(words, 10_000)):
             for ids in self.model.encode(part, num_threads=1):
                 yield np.array(ids, "<u4").tobytes()
+
+    def encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one word behind the other, and how many each has."""
+        found = self.model.encode(words, num_threads=1)
+        sizes = np.array(list(map(len, found)), np.int64)
+        return np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum())), sizes

@@ -24,6 +24,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ from landlake.session import new_run_dir, ship_package
 
 CACHE_WORDS = 300_000
 TEXTS_TOGETHER = 200
+# Words that are aligned at once.
+WORDS_TOGETHER = 20_000
 # Characters of a document that one task aligns; longer documents are cut into ranges.
 RANGE_CHARACTERS = 200_000
 # Fragments that one task joins.
@@ -78,8 +81,15 @@ class Aligner:
         self.a, self.b = ByteBpe(definition, special=False), PieceBpe(model)
         self.size_a = {i: len(token) for i, token in self.a.bytes_of.items()}
         self.size_b = list(map(len, self.b.bytes_of))
+        ids = max(max(self.size_a) + 1, len(self.size_b))
         # Numbers that hold every pair of ids.
         self.link_type = "<u4" if (max(self.size_a) + 1) * len(self.size_b) <= 1 << 32 else "<u8"
+        self.sizes = np.zeros((2, ids), np.int64)
+        self.sizes[0, list(self.size_a)] = list(self.size_a.values())
+        self.sizes[1, :len(self.size_b)] = self.size_b
+        # Every id as text, with each character that can follow it there.
+        self.written = [b"%d%c" % (i, end) for end in b",|;" for i in range(ids)]
+        self.written_size = np.array(list(map(len, self.written)))
         self.place: dict[str, int] = {}
 
     def groups_of(self, a: list[int], b: list[int]) -> list[Tokens]:
@@ -115,6 +125,53 @@ class Aligner:
                         and b"".join(map(self.a.bytes_of.__getitem__, a)) == spelt))
         return out
 
+    def align_words(self, words: list[str]) -> tuple[np.ndarray, list[bytes], list[bytes]]:
+        """The counts, groups and links of every word; the fifth count is 1, and all else empty, if it isn't spelt.
+
+        The words are aligned as one text, in which all tokens have their place.
+        """
+        spelt = [(" " + word).encode() for word in words]
+        length, number = np.array(list(map(len, spelt)), np.int64), np.arange(len(words))
+        found_a = list(self.a.encode(" " + word for word in words))
+        sides = [(np.frombuffer(b"".join(found_a), "<u4").astype(np.int64), np.array(list(map(len, found_a)), np.int64) // 4),
+                 self.b.encode_joined(words)]
+        exact, owners = np.ones(len(words), bool), [np.repeat(number, n) for _, n in sides]
+        for (ids, _), owner, sizes in zip(sides, owners, self.sizes):
+            exact &= np.bincount(owner, sizes[ids], len(words)) == length
+        # Words of the right length are compared byte by byte.
+        expected = np.frombuffer(b"".join(compress(spelt, exact)), np.uint8)
+        byte_owner, differs = np.repeat(number[exact], length[exact]), np.zeros(len(words), bool)
+        for (ids, _), owner, bytes_of in zip(sides, owners, (self.a.bytes_of, self.b.bytes_of)):
+            got = np.frombuffer(b"".join(map(bytes_of.__getitem__, ids[exact[owner]].tolist())), np.uint8)
+            differs[byte_owner[got != expected]] = True
+        exact &= ~differs
+
+        (a, b), (owner_a, owner_b) = zip(*[(ids[exact[owner]], owner[exact[owner]])
+                                           for (ids, _), owner in zip(sides, owners)])
+        end_a, end_b = np.cumsum(self.sizes[0, a]), np.cumsum(self.sizes[1, b])
+        ends = np.intersect1d(end_a, end_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(ends, end_a), np.searchsorted(ends, end_b)
+        in_a, in_b = np.bincount(group_a, minlength=len(ends)), np.bincount(group_b, minlength=len(ends))
+        last_a, last_b = np.cumsum(in_a) - 1, np.cumsum(in_b) - 1
+
+        partners = in_b[group_a]                      # every token of a group is linked with all of the other side
+        nth = np.arange(partners.sum()) - np.repeat(np.cumsum(partners) - partners, partners)
+        links = (np.repeat(a * len(self.size_b), partners)
+                 + b[np.repeat((last_b - in_b + 1)[group_a], partners) + nth]).astype(self.link_type)
+
+        follows_a, follows_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        follows_a[last_a], follows_b[last_b] = 1, 2
+        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+        entry = (np.concatenate((a, b)) + np.concatenate((follows_a, follows_b)) * self.sizes.shape[1])[order]
+        text = b"".join(map(self.written.__getitem__, entry.tolist()))
+
+        counts = np.stack([np.bincount(owner, weights, len(words)).astype(np.int64) for owner, weights in (
+            (owner_a, None), (owner_b, None), (owner_a[last_a], None), (owner_a, partners))] + [~exact], axis=1)
+        text_size = np.bincount(np.concatenate((owner_a, owner_b))[order], self.written_size[entry], len(words))
+        # A word's groups end without the character that would follow.
+        return (counts, [part[:-1] for part in _cut(text, text_size.astype(np.int64))],
+                _cut(links.tobytes(), counts[:, 3] * links.itemsize))
+
     def align(self, texts: list[str]) -> list[Groups | None]:
         """The groups of every text; None where the tokens don't spell it."""
         if not self.place or len(self.place) >= CACHE_WORDS:
@@ -122,14 +179,13 @@ class Aligner:
             self.counts = np.zeros((0, 5), np.int64)          # the fifth: words that aren't spelt
         split = [words_behind_blanks(text) if text else [] for text in texts]
         unseen = list(set().union(*split).difference(self.place))
-        counts = np.zeros((len(unseen), 5), np.int64)
-        for k, (a, b, exact) in enumerate(self.encode(unseen)):
-            found = self.close(self.groups_of(a, b)) if exact else Groups()
-            counts[k, :4], counts[k, 4] = found.counts, not exact
-            self.texts.append(found.text)
-            self.links.append(found.links)
-        self.place.update(zip(unseen, range(len(self.place), len(self.place) + len(unseen))))
-        self.counts = np.concatenate((self.counts, counts))
+        for start in range(0, len(unseen), WORDS_TOGETHER):
+            words = unseen[start:start + WORDS_TOGETHER]
+            counts, groups, links = self.align_words(words)
+            self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+            self.counts = np.concatenate((self.counts, counts))
+            self.texts += groups
+            self.links += links
         out = []
         for words in split:
             at = list(map(self.place.__getitem__, words))
@@ -181,6 +237,12 @@ def worker_aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
+def _cut(joined: bytes, sizes: np.ndarray) -> list[bytes]:
+    """Consecutive parts of these sizes."""
+    ends = np.cumsum(sizes).tolist()
+    return [joined[start:end] for start, end in zip([0, *ends], ends)]
+
+
 def _both(first: Tokens, then: Tokens) -> Tokens:
     return first[0] + then[0], first[1] + then[1]
 

@@ -94,3 +94,17 @@ def test_joining_fragments_is_associative():
 
     for joined in (tree(parts), tree([parts[0], tree(parts[1:])]), tree([tree(parts[:-1]), parts[-1]])):
         assert (joined.head, joined.tail, joined.whole.text) == (whole.head, whole.tail, whole.whole.text)
+
+
+def test_words_aligned_together_are_those_aligned_apart():
+    """Words made up for the test, some of which the tokens don't spell."""
+    a_file, b_file = _paths()
+    with open(a_file, encoding="utf-8") as definition, open(b_file, "rb") as model:
+        aligner = token_alignment.Aligner(definition.read(), model.read())
+    words = ["unbelievable", "", "▁", "nhà-phố,", "a\u2581b", "\ufb01ne", "x" * 300, "12,5m2", "<s>", "\n\n", "日本", "ends"]
+    for together in (words, ["▁"], []):
+        counts, groups, links = aligner.align_words(together)
+        for k, (a, b, exact) in enumerate(aligner.encode(together)):
+            apart = aligner.close(aligner.groups_of(a, b)) if exact else token_alignment.Groups()
+            assert (counts[k].tolist(), groups[k], links[k]) == ([*apart.counts.tolist(), not exact], apart.text, apart.links)
+        assert len(counts) == len(groups) == len(links) == len(together)
