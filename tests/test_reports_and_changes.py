@@ -137,6 +137,18 @@ def test_diverse_hits(spark, data_root, folder, monkeypatch):
     assert {(r.query_id, r.rank): tuple(r[2:]) for r in retrieval.diverse_search(spark, d).collect()} == expected
 
 
+def test_copies_cost_diverse_search_no_rounds(spark, monkeypatch):
+    searches, search = [], diversity.cosine_top_k
+    monkeypatch.setattr(diversity, "cosine_top_k", lambda *args, **kwargs: searches.append(1) or search(*args, **kwargs))
+    vectors = [[1.0, 0.0]] * 40 + [[0.0, 1.0]] * 3 + [[0.0, 0.0]] * 2
+    index = spark.createDataFrame([(f"d{i:02}", 0, v) for i, v in enumerate(vectors)],
+                                  "file_path string, chunk_id int, embedding array<float>")
+    questions = spark.createDataFrame([(1, 4, [2.0, 1.0])], "query_id long, k int, embedding array<float>")
+    hits = diversity.diverse_search(questions, index).orderBy("rank").collect()
+    assert [h.file_path for h in hits] == ["d00", "d40", "d43", "d44"]
+    assert len(searches) == 1
+
+
 def test_repeated_member_names(spark):
     """Bodies made up for the test: the last of equal names counts, as for other JSON readers."""
     now = dt.datetime(2026, 4, 1)
